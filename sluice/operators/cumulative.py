@@ -30,10 +30,13 @@ def running_sums(
     the last).  Order values must be distinct within a ``by`` group.
     """
     by = list(by)
+    if not by:
+        df = df.withColumn("_all", F.lit(0))
+        return running_sums(df, ["_all"], order, sums, ranges).drop("_all")
     probs = [i / ranges for i in range(1, ranges)]
     cuts = df.groupBy(*by).agg(F.percentile_approx(F.col(order).cast("double"), probs, 10_000).alias("_cuts"))
     # One row per group with at most ``ranges`` cut points: bounded, safe to broadcast.
-    cut = df.join(F.broadcast(cuts), by, "inner") if by else df.crossJoin(F.broadcast(cuts))
+    cut = df.join(F.broadcast(cuts), by, "inner")
     x = F.col(order).cast("double")
     bucketed = cut.withColumn("_range", F.size(F.filter("_cuts", lambda b: b < x))).drop("_cuts")
     totals = bucketed.groupBy(*by, "_range").agg(
