@@ -62,13 +62,14 @@ def _pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, group: Sequence[str] = ()) -> DataFrame:
     """Pearson correlation of every ordered pair of columns (diagonal included).
 
     Each row is unpivoted into one (col_a, col_b, x, y) struct per unordered pair
     and grouped by pair with Spark's numerically stable ``regr_*`` co-moment
     aggregates, which skip rows where either value is NULL.  The grouping has a
-    fixed number of keys (pairs), so it is fully combined map-side.  A pair is
+    fixed number of keys (pairs, times ``group`` keys such as a batch id), so it
+    is combined map-side.  A pair is
     NULL for fewer than two rows or a constant column, the diagonal is exactly 1,
     the matrix is mirrored across it and clamped to [-1, 1].
     """
@@ -78,8 +79,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS)
         for a, b in [(c, c) for c in columns] + _pairs(columns)
     ]
     moments = (
-        df.select(F.inline(F.array(*cells)))
-        .groupBy("col_a", "col_b")
+        df.select(*group, F.inline(F.array(*cells)))
+        .groupBy(*group, "col_a", "col_b")
         .agg(
             F.regr_sxy("y", "x").alias("sxy"),
             F.regr_sxx("y", "x").alias("sxx"),
@@ -90,9 +91,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS)
     r = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("sxx") > 0, F.lit(1.0))).when(
         den > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.col("sxy"), F.sqrt(den))))
     )
-    half = moments.select("col_a", "col_b", r.cast("double").alias("corr"))
+    half = moments.select(*group, "col_a", "col_b", r.cast("double").alias("corr"))
     mirrored = half.filter(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"
+        *group, F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"
     )
     return half.unionByName(mirrored)
 

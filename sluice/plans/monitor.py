@@ -267,3 +267,152 @@ FROM tracking_runs r JOIN run_auc a USING (run_id) JOIN best_version v USING (ru
 WHERE r.experiment_name = 'contract-classification' AND r.status = 'FINISHED'
 ORDER BY a.auc DESC, r.run_id LIMIT 1"""
 )
+
+
+# --- monitoring tests --------------------------------------------------------
+
+import datetime as _dt  # noqa: E402
+from dataclasses import dataclass  # noqa: E402
+
+from sluice.operators import monitoring  # noqa: E402
+from sluice.session import run_folder  # noqa: E402
+from sluice.sources.tables import append_table, replace_table  # noqa: E402
+
+
+@dataclass(frozen=True)
+class MonitorInputs:
+    sets: MonitoringSets
+    latest: DataFrame
+    by_column: DataFrame
+    quality: DataFrame
+    base_rates: DataFrame
+
+
+def monitor_inputs(spark: SparkSession, source_dir: str, max_batches: int = 10) -> MonitorInputs:
+    sets, latest = quality_inputs(spark, source_dir)
+    by_col = by_column(drift_table(sets, max_batches))
+    quality = materialize(predictions.model_quality_by_batch(sets.assigned, latest))
+    base_rates = materialize(predictions.baseline_rates(sets.baseline, latest))
+    return MonitorInputs(sets, latest, by_col, quality, base_rates)
+
+
+def _data_inputs(spark: SparkSession, source_dir: str):
+    sets = sets_from_source(spark, source_dir)
+    return sets, by_column(drift_table(sets))
+
+
+def _test(df: DataFrame, with_model: bool) -> DataFrame:
+    cols = list(monitoring.TEST_COLUMNS) if with_model else [c for c in monitoring.TEST_COLUMNS if c != "model_name"]
+    return df.select(*cols)
+
+
+def run_monitor_drifted_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, by_col = _data_inputs(spark, source_dir)
+    return _test(monitoring.drifted_count(by_col), False)
+
+
+def run_monitor_drifted_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, by_col = _data_inputs(spark, source_dir)
+    return _test(monitoring.drifted_share(by_col), False)
+
+
+def run_monitor_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    sets = sets_from_source(spark, source_dir)
+    return _test(monitoring.duplicate_rows(sets.baseline, sets.assigned), False)
+
+
+def run_monitor_correlated_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    sets = sets_from_source(spark, source_dir)
+    return _test(monitoring.correlated_columns(sets.baseline, sets.assigned), False)
+
+
+def run_monitor_missing_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    sets = sets_from_source(spark, source_dir)
+    return _test(monitoring.missing_columns(sets.assigned), False)
+
+
+def run_monitor_roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    sets, latest = quality_inputs(spark, source_dir)
+    return _test(monitoring.roc_auc_test(predictions.model_quality_by_batch(sets.assigned, latest)), True)
+
+
+def _rate(rate: str):
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+        sets, latest = quality_inputs(spark, source_dir)
+        quality = predictions.model_quality_by_batch(sets.assigned, latest)
+        return _test(monitoring.rate_test(quality, predictions.baseline_rates(sets.baseline, latest), rate), True)
+
+    run.__name__ = f"run_monitor_{rate}"
+    run.__doc__ = f"The {rate} of each model on each batch against its baseline {rate}, within 20%."
+    return run
+
+
+run_monitor_tpr = _rate("tpr")
+run_monitor_tnr = _rate("tnr")
+run_monitor_fpr = _rate("fpr")
+run_monitor_fnr = _rate("fnr")
+
+
+def suite_of(inputs: MonitorInputs) -> DataFrame:
+    s = inputs.sets
+    return monitoring.monitor_suite(s.baseline, s.assigned, inputs.by_column, inputs.quality, inputs.base_rates)
+
+
+def run_monitor_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    return suite_of(monitor_inputs(spark, source_dir))
+
+
+def batch_sizes(assigned: DataFrame) -> DataFrame:
+    return assigned.groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_size"))
+
+
+SNAPSHOT_COLUMNS = ("model_name", "batch_id", "kind", "name", "value", "status", "batch_size", "tags", "snapshot_time")
+
+
+def append_snapshot(inputs: MonitorInputs, suite: DataFrame, root: str, tags=(), when=None) -> DataFrame:
+    """Append this run's snapshot rows (partitioned by model) and return them."""
+    when = when or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    rows = monitoring.snapshot_rows(suite, inputs.by_column, batch_sizes(inputs.sets.assigned), when, tags)
+    append_table(rows, root, "monitoring_snapshots", partition_by=("model_name",))
+    stored = read_table(inputs.sets.clean.sparkSession, root, "monitoring_snapshots")
+    return stored.filter(F.col("snapshot_time") == F.lit(when).cast("timestamp")).select(*SNAPSHOT_COLUMNS)
+
+
+def run_monitor_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = monitor_inputs(spark, source_dir)
+    return append_snapshot(inputs, materialize(suite_of(inputs)), run_folder(spark, "snapshots"))
+
+
+def all_models_suite(inputs: MonitorInputs, models: DataFrame) -> DataFrame:
+    """The suite with model tests for every batch and every deployed model; a batch
+    without predictions of a model gets NULL values and status 'error'."""
+    suite = suite_of(inputs)
+    model_list = models.agg(F.collect_set("model_name")).scalar()
+    grid = inputs.sets.windows.select("batch_id", F.explode(model_list).alias("model_name"))
+    model_tests = ["roc_auc", "tpr", "tnr", "fpr", "fnr"]
+    names = F.array(*[F.lit(t) for t in model_tests])
+    expected = grid.select("batch_id", "model_name", F.explode(names).alias("test_name"))
+    present = suite.filter(F.col("model_name") != "*")
+    missing = expected.join(present.select("batch_id", "model_name", "test_name"), ["batch_id", "model_name", "test_name"], "left_anti")
+    filler = missing.select(
+        F.col("batch_id").cast("int"),
+        "model_name",
+        "test_name",
+        F.lit(None).cast("double").alias("value"),
+        F.lit(None).cast("double").alias("lower_bound"),
+        F.lit(None).cast("double").alias("upper_bound"),
+        F.lit("error").alias("status"),
+    )
+    return suite.unionByName(filler)
+
+
+def run_monitor_batches(spark: SparkSession, source_dir: str, tags=()) -> DataFrame:
+    """Monitor all batches: store drift rows, dataset drift and an appended snapshot."""
+    inputs = monitor_inputs(spark, source_dir)
+    root = run_folder(spark, "monitoring")
+    replace_table(inputs.by_column, root, "drift_by_column")
+    replace_table(drift.dataset_drift(inputs.by_column), root, "dataset_drift")
+    models = prediction_log(spark, source_dir).select("model_name").distinct()
+    suite = materialize(all_models_suite(inputs, models))
+    append_snapshot(inputs, suite, root, tags)
+    return suite.select(*monitoring.TEST_COLUMNS)
