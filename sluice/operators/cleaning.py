@@ -37,6 +37,21 @@ def rename_columns(df: DataFrame, mapping: dict[str, str] = RENAMES) -> DataFram
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
 
 
+def least_row(columns: Sequence[str], key: str, order: Sequence[str]) -> Column:
+    """Aggregate: the least row of a group under ``order`` (ascending, NULLs last), as a struct.
+
+    Each order column contributes an is-NULL flag ahead of its value, which puts
+    NULLs last; the remaining columns ride along.
+    """
+    order = [c for c in order if c != key]
+    rest = [c for c in columns if c != key and c not in order]
+    fields: list[Column] = []
+    for i, c in enumerate(order):
+        fields += [F.col(c).isNull().alias(f"_null{i}"), F.col(c).alias(c)]
+    fields += [F.col(c).alias(c) for c in rest]
+    return F.min(F.struct(*fields))
+
+
 def keep_least_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per non-NULL key: the least row under ``order`` (ascending, NULLs last).
 
@@ -46,13 +61,7 @@ def keep_least_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFra
     is-NULL flag ahead of its value, which puts NULLs last.  Text compares by
     code point (Spark compares UTF-8 bytes).
     """
-    order = [c for c in order if c != key]
-    rest = [c for c in df.columns if c != key and c not in order]
-    fields: list[Column] = []
-    for i, c in enumerate(order):
-        fields += [F.col(c).isNull().alias(f"_null{i}"), F.col(c).alias(c)]
-    fields += [F.col(c).alias(c) for c in rest]
-    best = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*fields)).alias("_best"))
+    best = df.filter(F.col(key).isNotNull()).groupBy(key).agg(least_row(df.columns, key, order).alias("_best"))
     return best.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
@@ -134,15 +143,20 @@ def deduplicated_contracts(raw: DataFrame) -> DataFrame:
     return keep_least_per_key(renamed, KEY, DEDUP_ORDER)
 
 
-def clean_contracts(raw: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    """One typed, validated row per contract with date parts and 0/1 flags (30 columns)."""
-    parsed = parse_contract_fields(deduplicated_contracts(raw))
+def validate_contracts(kept: DataFrame, tolerance: float = 0.0) -> DataFrame:
+    """Parse and validate the kept row of each contract (renamed raw columns) into clean rows."""
+    parsed = parse_contract_fields(kept)
     dated = add_date_parts(parsed).filter(both_dates(parsed))
     flagged = add_flags(dated)
     valid = flagged.filter(all_non_negative()).filter(consistent_amounts(tolerance))
     return valid.select(*CLEAN_COLUMNS)
 
 
+def clean_contracts(raw: DataFrame, tolerance: float = 0.0) -> DataFrame:
+    """One typed, validated row per contract with date parts and 0/1 flags (30 columns)."""
+    return validate_contracts(deduplicated_contracts(raw), tolerance)
+
+
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """Rows left after each cleaning step and rows each step dropped.
 

@@ -30,6 +30,19 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
         return False
 
 
+def partitioned_table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """True when a table written partition by partition has at least one committed partition.
+
+    Partition writes commit through Spark's output committer, so only finished
+    partitions are visible.
+    """
+    try:
+        spark.read.parquet(table_path(root, name)).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def replace_table(df: DataFrame, root: str, name: str) -> str:
     """Create or replace a named table with the rows of ``df``."""
     path = table_path(root, name)

@@ -70,7 +70,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
@@ -80,7 +80,7 @@ def _norm(v):
 
 def _rows(records):
     out = [tuple(_norm(v) for v in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, f"{x:.5g}" if isinstance(x, float) else str(x)) for x in r))
 
 
 def spark_rows(df):
