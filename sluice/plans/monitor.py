@@ -416,3 +416,27 @@ def run_monitor_batches(spark: SparkSession, source_dir: str, tags=()) -> DataFr
     suite = materialize(all_models_suite(inputs, models))
     append_snapshot(inputs, suite, root, tags)
     return suite.select(*monitoring.TEST_COLUMNS)
+
+
+# --- summaries for data too large to sort --------------------------------------
+
+from sluice.operators import drift_approx  # noqa: E402
+
+
+def run_drift_ks_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sets_from_source(spark, source_dir)
+    return drift_approx.approximate_drift(s.baseline, s.assigned).select(
+        "batch_id", "column_name", "statistic", "p_value", F.col("ks_drifted").alias("drifted")
+    )
+
+
+def run_drift_wasserstein_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sets_from_source(spark, source_dir)
+    return drift_approx.approximate_drift(s.baseline, s.assigned).select(
+        "batch_id", "column_name", "score", F.col("w_drifted").alias("drifted")
+    )
+
+
+def run_amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sets_from_source(spark, source_dir)
+    return drift_approx.amount_quantiles(s.baseline, s.assigned)
