@@ -440,3 +440,11 @@ def run_drift_wasserstein_approx(spark: SparkSession, source_dir: str) -> DataFr
 def run_amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sets_from_source(spark, source_dir)
     return drift_approx.amount_quantiles(s.baseline, s.assigned)
+
+
+from sluice.operators import text_drift  # noqa: E402
+
+
+def run_drift_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sets_from_source(spark, source_dir)
+    return text_drift.text_drift(s.baseline, s.assigned)
