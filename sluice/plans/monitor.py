@@ -20,9 +20,16 @@ from sluice.sources.tables import read_table
 MONITORED = tuple(AMOUNTS) + tuple(ROLES.categorical)
 
 
-def drift_table(sets: MonitoringSets, max_batches: int = 10) -> DataFrame:
-    """Drift statistics of every batch and role column, checkpointed (it is small)."""
-    return materialize(drift.scored(drift.drift_statistics(sets.baseline, sets.assigned, max_batches=max_batches)))
+def monitored_columns(include_text: bool = False) -> dict[str, str]:
+    """Monitored columns and roles; free-text columns only when they are asked for."""
+    cols = drift.default_columns()
+    return cols if include_text else {c: r for c, r in cols.items() if r != "text"}
+
+
+def drift_table(sets: MonitoringSets, max_batches: int = 10, include_text: bool = False) -> DataFrame:
+    """Drift statistics of every batch and monitored column, checkpointed (it is small)."""
+    stats = drift.drift_statistics(sets.baseline, sets.assigned, monitored_columns(include_text), max_batches)
+    return materialize(drift.scored(stats))
 
 
 def _drift(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,7 +37,8 @@ def _drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_drift_method_select(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _drift(spark, source_dir).select("batch_id", "column_name", "role", "n_baseline", "n_levels", "method", "threshold")
+    stats = drift_table(sets_from_source(spark, source_dir), include_text=True)
+    return stats.select("batch_id", "column_name", "role", "n_baseline", "n_levels", "method", "threshold")
 
 
 def _drifted(score: str, below: bool, threshold: float):
