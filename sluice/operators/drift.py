@@ -91,7 +91,23 @@ def _per_batch(counts: DataFrame, max_batches: int, group: Sequence[str]) -> Dat
     )
 
 
-def category_statistics(counts: DataFrame, max_batches: int = 10, group: Sequence[str] = ()) -> DataFrame:
+def level_sizes(counts: DataFrame, max_batches: int = 10, group: Sequence[str] = ()) -> DataFrame:
+    """Per (group, column, batch): baseline size n, batch size m, and levels on either side.
+
+    One aggregation over the per-value counts, without laying them out per batch.
+    """
+    group = list(group)
+    aggs = [F.sum("c_b").alias("n")]
+    for k in range(max_batches):
+        aggs += [F.sum(_side(k)).alias(f"m_{k}"), F.count_if((F.col("c_b") > 0) | (F.col(_side(k)) > 0)).alias(f"l_{k}")]
+    wide = counts.groupBy(*group, "column_name").agg(*aggs)
+    parts = F.array(
+        *[F.struct(F.lit(k).alias("batch_id"), F.col(f"m_{k}").alias("m"), F.col(f"l_{k}").alias("n_levels")) for k in range(max_batches)]
+    )
+    return wide.select(*group, "column_name", "n", F.inline(parts))
+
+
+def category_statistics(counts: DataFrame, max_batches: int = 10, group: Sequence[str] = (), sizes: DataFrame | None = None) -> DataFrame:
     """Per (group, column, batch): sizes, levels, chi-square, new-level flag, JS distance, z.
 
     Sizes per side come from a first aggregate; the statistics join those few
@@ -100,9 +116,7 @@ def category_statistics(counts: DataFrame, max_batches: int = 10, group: Sequenc
     group = list(group)
     keys = [*group, "column_name", "batch_id"]
     long = _per_batch(counts, max_batches, group)
-    totals = long.groupBy(*keys).agg(
-        F.sum("c_b").alias("n"), F.sum("c_k").alias("m"), F.count(F.lit(1)).alias("n_levels")
-    )
+    totals = level_sizes(counts, max_batches, group) if sizes is None else sizes
     # Bounded: one row per group, column and batch.
     joined = long.join(F.broadcast(totals), keys)
     n, m = F.col("n").cast("double"), F.col("m").cast("double")
@@ -209,14 +223,22 @@ def drift_statistics(
     columns = dict(columns or default_columns())
     group = list(group)
     counts = level_counts(baseline, current, columns, max_batches, group)
-    cat = category_statistics(counts, max_batches, group)
-    numeric_cols = [c for c, r in columns.items() if r == "numerical"]
     keys = [*group, "column_name", "batch_id"]
+    sizes = level_sizes(counts, max_batches, group)
+    # Category tests apply to categorical columns, and to numerical ones only when a
+    # batch can have at most 5 levels, which needs at most 5 baseline levels.
+    numeric_cols = [c for c, r in columns.items() if r == "numerical"]
+    base_levels = counts.groupBy(*group, "column_name").agg(F.count_if(F.col("c_b") > 0).alias("_bl"))
+    eligible = base_levels.filter(~F.col("column_name").isin(*numeric_cols) | (F.col("_bl") <= 5)).drop("_bl")
+    # One row per group and column: bounded.
+    cat_counts = counts.join(F.broadcast(eligible), [*group, "column_name"], "left_semi")
+    cat = category_statistics(cat_counts, max_batches, group, sizes).drop("n", "m", "n_levels")
+    stats = sizes.join(cat, keys, "left")
     if numeric_cols:
         dist = distribution_statistics(counts, baseline_spread(baseline, columns, group), max_batches, group)
-        stats = cat.join(dist, keys, "left")
+        stats = stats.join(dist, keys, "left")
     else:
-        stats = cat.withColumn("ks", F.lit(None).cast("double")).withColumn("wasserstein", F.lit(None).cast("double"))
+        stats = stats.withColumn("ks", F.lit(None).cast("double")).withColumn("wasserstein", F.lit(None).cast("double"))
     present = current.select(*group, F.col("batch_id").cast("int").alias("batch_id")).distinct()
     # Every (batch, column) pair, also those where one side has no values.
     role_cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("role")) for c, r in columns.items()])
