@@ -182,3 +182,49 @@ def run_train_and_compare(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train and compare on this feed's baseline, registering into the feed's own registry."""
     registry = f"{storage_root(spark)}/sluice/registry/{hashlib.sha1(source_dir.encode()).hexdigest()[:12]}"
     return train_and_compare(_baseline(spark, source_dir).baseline, registry)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the fitted feature parameters, used by the tests.
+# ---------------------------------------------------------------------------
+
+
+def _baseline_sql(select: str) -> str:
+    from sluice.plans.monitoring_sets import _SETS
+
+    return _SETS + ", baseline AS (SELECT * FROM clean_contracts WHERE end_date <= (SELECT cutoff FROM period))\n" + select
+
+
+_CATEGORY_COUNTS = """
+cats AS (
+  SELECT 'project_team_lbe_status' AS column_name, project_team_lbe_status AS category FROM baseline
+  UNION ALL SELECT 'has_outstanding_orders', CAST(has_outstanding_orders AS VARCHAR) FROM baseline
+  UNION ALL SELECT 'is_sole_source', CAST(is_sole_source AS VARCHAR) FROM baseline
+),
+freq AS (
+  SELECT column_name, category, count(*) AS frequency FROM cats WHERE category IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY frequency DESC, category) - 1 AS INTEGER)
+         AS category_index
+  FROM freq
+)"""
+
+INDEX_CATEGORIES_SQL = _baseline_sql(
+    "SELECT * FROM (WITH" + _CATEGORY_COUNTS + " SELECT column_name, category, category_index, frequency FROM ranked)"
+)
+
+IMPUTE_MODE_SQL = _baseline_sql(
+    "SELECT * FROM (WITH"
+    + _CATEGORY_COUNTS
+    + """,
+names AS (SELECT * FROM (VALUES ('project_team_lbe_status'), ('has_outstanding_orders'), ('is_sole_source')) t(column_name))
+SELECT n.column_name, r.category AS mode FROM names n LEFT JOIN ranked r ON r.column_name = n.column_name AND r.category_index = 0)"""
+)
+
+IMPUTE_MEAN_SQL = _baseline_sql(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, avg({c}) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c})) AS mean FROM baseline"
+        for c in ("contract_awarded_amount", "purchase_orders_outstanding", "payments_made", "remaining_contract_award_amount")
+    )
+)

@@ -87,3 +87,17 @@ def test_train_and_compare_registers_increasing_versions(spark, sf001, tmp_path)
         assert 0.7 <= first[name].auc <= 1 and 0 <= first[name].auc_label <= 1
     runs = spark.read.parquet(f"{tmp_path}/runs.parquet")
     assert runs.count() == 6 and runs.filter(F.size("params") == 0).count() == 0
+
+
+from conftest import assert_same_rows  # noqa: E402
+
+SQL_CASES = [
+    ("index_categories", train.run_index_categories, train.INDEX_CATEGORIES_SQL),
+    ("impute_mean", train.run_impute_mean, train.IMPUTE_MEAN_SQL),
+    ("impute_mode", train.run_impute_mode, train.IMPUTE_MODE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_fitted_parameters_match_sql(spark, odd, name, job, sql):
+    assert_same_rows(job(spark, odd), odd, sql)
