@@ -8,6 +8,7 @@ the run before anything is published, so the previously published table stays.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from sluice.operators.cleaning import clean_contracts
 from sluice.plans.inputs import clean_from_source, raw_contracts
 from sluice.session import materialize, run_folder, storage_root
 from sluice.sources.api_pages import parse_pages, quarantined, records_of, first_fetches
-from sluice.sources.tables import append_table, create_if_absent, read_table, replace_table
+from sluice.sources.tables import append_table, create_if_absent, publish_version, read_table, replace_table
 
 
 def _source_key(source_dir: str) -> str:
@@ -128,8 +129,10 @@ def etl_gated(
 ) -> DataFrame:
     """Gate, clean, stage, gate again and publish; returns one row per check that ran.
 
-    The clean rows are written once to a staging table; the staging gate and the
-    publish both read that staged copy, so what is checked is what is published.
+    The clean rows are written once to a new staging table; the staging gate and
+    the publish both read that staged copy, so what is checked is what is
+    published.  Publishing adds a new version of the clean table (see
+    ``read_published``); a stopped run publishes nothing.
     """
     spark = raw.sparkSession
     raw_rows = quality.raw_checks(raw, raw_min_rows)
@@ -137,14 +140,15 @@ def etl_gated(
     stopped = quality.gate_failures(raw_results, strict=False)
     results = raw_results
     if not stopped:
-        replace_table(clean_contracts(raw), work_dir, "clean_contracts_staged")
-        staged = read_table(spark, work_dir, "clean_contracts_staged")
+        stage_dir = f"{work_dir.rstrip('/')}/{uuid.uuid4().hex}"
+        replace_table(clean_contracts(raw), stage_dir, "clean_contracts_staged")
+        staged = read_table(spark, stage_dir, "clean_contracts_staged")
         staging_rows = quality.staging_checks(staged, staging_min_rows)
         staging_results = materialize(staging_rows.select(F.lit("staging").alias("gate"), "*"))
         results = raw_results.unionByName(staging_results)
         stopped = quality.gate_failures(staging_results, strict)
         if not stopped:
-            replace_table(staged, publish_dir, "clean_contracts")
+            publish_version(staged, publish_dir, "clean_contracts")
     if stopped and raise_on_stop:
         raise quality.GateFailed("etl", results, stopped)
     return results

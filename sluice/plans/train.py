@@ -51,7 +51,7 @@ def fit_pipeline(prepared: Prepared, name: str) -> PipelineModel:
 
 
 def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return PipelineModel.load(path)
 
 
@@ -161,7 +161,7 @@ def train_and_compare(baseline: DataFrame, registry: str, experiment: str = "con
         auc_label = predictions.auc(scored.withColumn("_g", F.lit(0)), ["_g"], "prediction01").first()["auc"]
         version = next_version(spark, registry, name)
         path = f"{registry}/models/{name}/v{version}"
-        model.write().overwrite().save(path)
+        model.write().save(path)
         learner = model.stages[-1]
         params = {p.name: str(v) for p, v in learner.extractParamMap().items() if p.name not in ("featuresCol", "labelCol")}
         end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

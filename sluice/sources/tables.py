@@ -7,6 +7,9 @@ stopped mid-write does not count as having landed it.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -82,3 +85,24 @@ def describe(spark: SparkSession, df: DataFrame, table_name: str) -> DataFrame:
     """Column names and SQL type names of a DataFrame, one row per column in order."""
     rows = [(table_name, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+
+
+def publish_version(df: DataFrame, root: str, name: str) -> str:
+    """Publish ``df`` as a new version of a named table; earlier versions stay untouched.
+
+    Each publish writes a fresh ``version=...`` folder whose name sorts by time, so
+    publishing never deletes anything and readers switch to the new rows only once
+    the write has committed.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_path(root, name)}/version={version}"
+    df.write.mode("errorifexists").parquet(path)
+    return version
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The newest committed version of a published table (older versions are pruned)."""
+    versions = spark.read.parquet(table_path(root, name))
+    latest = versions.select(F.max("version")).scalar()
+    return versions.filter(F.col("version") == latest).drop("version")

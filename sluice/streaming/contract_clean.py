@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sluice.contracts import DEDUP_ORDER, KEY, RAW_COLUMNS, RENAMES
 from sluice.operators.cleaning import least_row, rename_columns, validate_contracts
 from sluice.session import run_folder
-from sluice.sources.tables import read_table, replace_table
+from sluice.sources.tables import publish_version, read_published, read_table
 from sluice.streaming.common import landing_stream, run_to_end, write_batch_partition
 
 KEPT_COLUMNS = tuple(RENAMES.get(c, c) for c in RAW_COLUMNS)
@@ -44,9 +44,9 @@ def current_kept_rows(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def publish_clean(spark: SparkSession, out_root: str) -> DataFrame:
-    """Replace the clean table with the validated latest kept rows and return it."""
-    replace_table(validate_contracts(current_kept_rows(spark, out_root)), out_root, "clean_contracts")
-    return read_table(spark, out_root, "clean_contracts")
+    """Publish the validated latest kept rows as the new clean table version and return it."""
+    publish_version(validate_contracts(current_kept_rows(spark, out_root)), out_root, "clean_contracts")
+    return read_published(spark, out_root, "clean_contracts")
 
 
 def run_stream_contract_clean(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from sluice.contracts import RAW_COLUMNS
 from sluice.operators import quality
 from sluice.plans import etl
 from sluice.sources import api_pages
-from sluice.sources.tables import read_table, table_exists
+from sluice.sources.tables import read_published, table_exists
 
 from conftest import assert_same_rows
 from test_cleaning import RAW_SCHEMA, raw_row
@@ -81,7 +81,7 @@ def test_etl_gated_publishes_only_after_both_gates(spark):
     work, pub = tempfile.mkdtemp(), tempfile.mkdtemp()
     res = etl.etl_gated(good, work, pub, raw_min_rows=100)
     assert set(r.gate for r in res.collect()) == {"raw", "staging"}
-    assert read_table(spark, pub, "clean_contracts").count() == 120
+    assert read_published(spark, pub, "clean_contracts").count() == 120
     # an inverted term fails the staging gate: the published table keeps its rows
     bad = spark.createDataFrame(
         [raw_row(contract_no=str(i)) for i in range(200)]
@@ -90,7 +90,7 @@ def test_etl_gated_publishes_only_after_both_gates(spark):
     )
     with pytest.raises(quality.GateFailed):
         etl.etl_gated(bad, tempfile.mkdtemp(), pub, raw_min_rows=100)
-    assert read_table(spark, pub, "clean_contracts").count() == 120
+    assert read_published(spark, pub, "clean_contracts").count() == 120
     # a failed raw gate stops before cleaning
     res = etl.etl_gated(good, tempfile.mkdtemp(), pub, raise_on_stop=False)
     assert set(r.gate for r in res.collect()) == {"raw"}
