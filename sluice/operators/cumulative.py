@@ -23,19 +23,26 @@ def running_sums(
     by: Sequence[str],
     order: str,
     sums: Sequence[str],
-    ranges: int = 64,
+    ranges: int | None = None,
+    rows_per_range: int = 2_000_000,
 ) -> DataFrame:
     """Add ``cum_<s>`` (sum of ``s`` over rows with order value <= this row's, within
     ``by``) and ``next_<order>`` (the next larger order value within ``by``, NULL for
     the last).  Order values must be distinct within a ``by`` group.
+
+    ``ranges`` cuts per group default to about ``rows_per_range`` rows each (from a
+    row count of ``df``), between 8 and 4096, so a range always fits one task.
     """
     by = list(by)
     if not by:
         df = df.withColumn("_all", F.lit(0))
-        return running_sums(df, ["_all"], order, sums, ranges).drop("_all")
+        return running_sums(df, ["_all"], order, sums, ranges, rows_per_range).drop("_all")
+    if ranges is None:
+        ranges = min(4096, max(8, -(-df.count() // rows_per_range)))
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.groupBy(*by).agg(F.percentile_approx(F.col(order).cast("double"), probs, 10_000).alias("_cuts"))
-    # One row per group with at most ``ranges`` cut points: bounded, safe to broadcast.
+    accuracy = max(10_000, 20 * ranges)
+    cuts = df.groupBy(*by).agg(F.percentile_approx(F.col(order).cast("double"), probs, accuracy).alias("_cuts"))
+    # One row per group with at most 4095 cut points: bounded, safe to broadcast.
     cut = df.join(F.broadcast(cuts), by, "inner")
     x = F.col(order).cast("double")
     bucketed = cut.withColumn("_range", F.size(F.filter("_cuts", lambda b: b < x))).drop("_cuts")
@@ -50,7 +57,7 @@ def running_sums(
         *[F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).alias(f"_off_{s}") for s in sums],
         F.lead("_first").over(across).alias("_next_first"),
     )
-    # Range totals: one row per group and range, bounded by ``ranges`` per group.
+    # Range totals: one row per group and range, at most 4096 per group.
     joined = bucketed.join(F.broadcast(offsets), [*by, "_range"], "inner")
     within = Window.partitionBy(*by, "_range").orderBy(order)
     upto = within.rowsBetween(Window.unboundedPreceding, 0)

@@ -124,3 +124,17 @@ SQL_CASES = [
 @pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 def test_prediction_queries_match_sql(spark, odd, name, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_running_sums_are_exact_across_ranges(spark):
+    from sluice.operators.cumulative import running_sums
+
+    rows = [("a" if i % 3 else "b", float(i * 7 % 101), i % 5) for i in range(101)]
+    df = spark.createDataFrame(rows, "g string, x double, w int").dropDuplicates(["g", "x"])
+    got = {(r.g, r.x): (r.cum_w, r.next_x) for r in running_sums(df, ["g"], "x", ["w"], ranges=6).collect()}
+    local = df.toPandas().sort_values(["g", "x"])
+    for g, part in local.groupby("g"):
+        cum = part["w"].cumsum().tolist()
+        xs = part["x"].tolist()
+        for i, x in enumerate(xs):
+            assert got[(g, x)] == (cum[i], xs[i + 1] if i + 1 < len(xs) else None)
