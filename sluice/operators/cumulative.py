@@ -24,35 +24,24 @@ def running_sums(
     order: str,
     sums: Sequence[str],
     ranges: int | None = None,
-    rows_per_range: int = 2_000_000,
 ) -> DataFrame:
     """Add ``cum_<s>`` (sum of ``s`` over rows with order value <= this row's, within
     ``by``) and ``next_<order>`` (the next larger order value within ``by``, NULL for
     the last).  Order values must be distinct within a ``by`` group.
 
-    Without a fixed ``ranges``, each group is cut into a power of two of ranges
-    (at most 4096) of about ``rows_per_range`` rows, sized from the group's own
-    row count in the same aggregation that finds the cut points.
+    Each group is cut into ``ranges`` ranges; by default as many as the session's
+    shuffle partitions (at least 8, at most 4096), which a large cluster sets in
+    proportion to its data, so one range stays a task-sized slice of a group.
     """
     by = list(by)
     if not by:
         df = df.withColumn("_all", F.lit(0))
-        return running_sums(df, ["_all"], order, sums, ranges, rows_per_range).drop("_all")
-    grid = ranges or 4096
-    probs = [i / grid for i in range(1, grid)]
-    cuts = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(F.col(order).cast("double"), probs, max(20_000, 5 * grid)).alias("_grid"),
-    )
+        return running_sums(df, ["_all"], order, sums, ranges).drop("_all")
     if ranges is None:
-        # Per group: a power of two of ranges holding about rows_per_range rows each;
-        # keep every step-th grid cut (a single range for a small group).
-        wanted = F.greatest(F.lit(1.0), F.ceil(F.col("_n") / F.lit(rows_per_range)))
-        per_group = F.least(F.lit(float(grid)), F.pow(F.lit(2.0), F.ceil(F.log2(wanted))))
-        step = (F.lit(grid) / per_group).cast("int")
-        cuts = cuts.withColumn("_step", step).select(*by, F.filter("_grid", lambda c, i: (i + 1) % F.col("_step") == 0).alias("_cuts"))
-    else:
-        cuts = cuts.select(*by, F.col("_grid").alias("_cuts"))
+        ranges = min(4096, max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    probs = [i / ranges for i in range(1, ranges)]
+    accuracy = max(10_000, 10 * ranges)
+    cuts = df.groupBy(*by).agg(F.percentile_approx(F.col(order).cast("double"), probs, accuracy).alias("_cuts"))
     # One row per group with at most 4095 cut points: bounded, safe to broadcast.
     cut = df.join(F.broadcast(cuts), by, "inner")
     x = F.col(order).cast("double")
