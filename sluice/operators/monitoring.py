@@ -63,7 +63,7 @@ def surplus_copies(df: DataFrame, columns: Sequence[str], group: Sequence[str] =
 def duplicate_rows(baseline: DataFrame, assigned: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS, tolerance: float = 0.1) -> DataFrame:
     ref = surplus_copies(baseline, columns).select(F.col("surplus").alias("reference"))
     batch = surplus_copies(assigned, columns, ["batch_id"])
-    # The reference is a single row (a global aggregate).
+    # The baseline value is a single row (a global aggregate).
     joined = batch.join(F.broadcast(ref), how="left")
     lower, upper, _ = within(F.col("surplus"), F.col("reference"), 1 - tolerance, 1 + tolerance)
     status = F.when((F.col("surplus") >= lower) & (F.col("surplus") <= upper), "pass").otherwise("fail")

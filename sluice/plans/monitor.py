@@ -7,15 +7,18 @@ pass over the checkpointed baseline and batch sets.
 
 from __future__ import annotations
 
+import datetime as _dt
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.contracts import AMOUNTS, ROLES
-from sluice.operators import drift, predictions, registry
+from sluice.operators import drift, drift_approx, monitoring, predictions, registry, text_drift
 from sluice.plans.inputs import clean_from_source, prediction_log
 from sluice.plans.monitoring_sets import MonitoringSets, sets_from_source
-from sluice.session import materialize
-from sluice.sources.tables import read_table
+from sluice.session import materialize, run_folder
+from sluice.sources.tables import append_table, read_table, replace_table
 
 MONITORED = tuple(AMOUNTS) + tuple(ROLES.categorical)
 
@@ -279,13 +282,6 @@ ORDER BY a.auc DESC, r.run_id LIMIT 1"""
 
 # --- monitoring tests --------------------------------------------------------
 
-import datetime as _dt  # noqa: E402
-from dataclasses import dataclass  # noqa: E402
-
-from sluice.operators import monitoring  # noqa: E402
-from sluice.session import run_folder  # noqa: E402
-from sluice.sources.tables import append_table, replace_table  # noqa: E402
-
 
 @dataclass(frozen=True)
 class MonitorInputs:
@@ -428,8 +424,6 @@ def run_monitor_batches(spark: SparkSession, source_dir: str, tags=()) -> DataFr
 
 # --- summaries for data too large to sort --------------------------------------
 
-from sluice.operators import drift_approx  # noqa: E402
-
 
 def run_drift_ks_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sets_from_source(spark, source_dir)
@@ -450,9 +444,6 @@ def run_amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFra
     return drift_approx.amount_quantiles(s.baseline, s.assigned)
 
 
-from sluice.operators import text_drift  # noqa: E402
-
-
 def run_drift_text(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sets_from_source(spark, source_dir)
     return text_drift.text_drift(s.baseline, s.assigned)
