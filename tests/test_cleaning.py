@@ -7,7 +7,7 @@ from sluice.contracts import CLEAN_COLUMNS, RAW_COLUMNS
 from sluice.operators import cleaning
 from sluice.plans import profile as jobs
 
-from conftest import assert_same_rows
+from tabletest import assert_same_rows
 
 RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", landed_at timestamp"
 
@@ -35,7 +35,7 @@ def clean_of(spark, rows):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_clean_contracts_matches_sql(spark, scale):
-    from conftest import data_dir
+    from tabletest import data_dir
 
     src = data_dir(scale)
     df = jobs.run_clean_contracts(spark, src)

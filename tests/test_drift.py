@@ -10,7 +10,7 @@ from sluice.operators import drift, predictions
 from sluice.plans import monitor
 from sluice.plans.monitoring_sets import sets_from_source
 
-from conftest import assert_same_rows
+from tabletest import assert_same_rows
 
 
 def sides(spark, base, cur, col="v", kind="double"):

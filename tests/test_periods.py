@@ -5,7 +5,7 @@ import pytest
 from sluice.operators import periods
 from sluice.plans import monitoring_sets as ms
 
-from conftest import assert_same_rows
+from tabletest import assert_same_rows
 
 CASES = [
     ("baseline_period", ms.run_baseline_period, ms.BASELINE_PERIOD_SQL),

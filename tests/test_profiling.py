@@ -3,7 +3,7 @@ import pytest
 from sluice.operators import profiling
 from sluice.plans import profile as jobs
 
-from conftest import assert_same_rows
+from tabletest import assert_same_rows
 
 CASES = [
     ("top_contract_types", jobs.run_top_contract_types, profiling.TOP_CONTRACT_TYPES_SQL),

@@ -11,7 +11,7 @@ from sluice.plans import etl
 from sluice.sources import api_pages
 from sluice.sources.tables import read_published, table_exists
 
-from conftest import assert_same_rows
+from tabletest import assert_same_rows
 from test_cleaning import RAW_SCHEMA, raw_row
 
 SQL_CASES = [

@@ -12,7 +12,7 @@ from sluice.sources import api_pages
 from sluice.streaming import api_ingest, contract_clean, prediction_daily
 from sluice.streaming.common import landing_stream, run_to_end
 
-from conftest import assert_same_rows
+from tabletest import assert_same_rows
 
 
 def write_file(df, path):

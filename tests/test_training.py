@@ -5,7 +5,7 @@ from sluice.operators import features, predictions, training
 from sluice.plans import train
 from sluice.plans.monitoring_sets import sets_from_source
 
-from conftest import assert_same_rows
+from tabletest import assert_same_rows
 
 
 @pytest.fixture(scope="module")
