@@ -91,11 +91,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS,
     r = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("sxx") > 0, F.lit(1.0))).when(
         den > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.col("sxy"), F.sqrt(den))))
     )
-    half = moments.select(*group, "col_a", "col_b", r.cast("double").alias("corr"))
-    mirrored = half.filter(F.col("col_a") != F.col("col_b")).select(
-        *group, F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"
-    )
-    return half.unionByName(mirrored)
+    # Both orientations from the one small aggregate (the diagonal once).
+    cell = F.struct(F.col("col_a").alias("col_a"), F.col("col_b").alias("col_b"), r.cast("double").alias("corr"))
+    flipped = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), r.cast("double").alias("corr"))
+    both = F.when(F.col("col_a") == F.col("col_b"), F.array(cell)).otherwise(F.array(cell, flipped))
+    return moments.select(*group, F.inline(both))
 
 
 def preview_rows(df: DataFrame, n: int = 5, key: str = KEY) -> DataFrame:

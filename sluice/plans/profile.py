@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sluice.contracts import KEY, RAW_COLUMNS
 from sluice.operators import cleaning, profiling
 from sluice.plans.inputs import clean_from_source, raw_contracts
-from sluice.session import run_folder
+from sluice.session import materialize, run_folder
 from sluice.sources.tables import describe, read_table, replace_table
 
 
@@ -97,4 +97,5 @@ def run_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_profile_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiling.profile_contracts(clean_from_source(spark, source_dir))
+    """All nine charts from one checkpointed copy of the clean contracts."""
+    return profiling.profile_contracts(materialize(clean_from_source(spark, source_dir)))
