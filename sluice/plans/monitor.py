@@ -447,3 +447,52 @@ def run_amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFra
 def run_drift_text(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sets_from_source(spark, source_dir)
     return text_drift.text_drift(s.baseline, s.assigned)
+
+
+def _method_select_sql() -> str:
+    from sluice.plans.monitoring_sets import _SETS
+
+    roles = drift.default_columns()
+    parts = []
+    for c, role in roles.items():
+        if role == "numerical":
+            v = f"CAST({c} AS DOUBLE) + 0.0"
+            ok = f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE)) AND NOT isinf(CAST({c} AS DOUBLE))"
+            level = f"CAST({v} AS VARCHAR)"
+        else:
+            ok = f"{c} IS NOT NULL"
+            level = f"CAST({c} AS VARCHAR)"
+        parts.append(f"SELECT -1 AS side, '{c}' AS column_name, '{role}' AS role, {level} AS level FROM base WHERE {ok}")
+        parts.append(f"SELECT batch_id, '{c}', '{role}', {level} FROM assigned WHERE {ok}")
+    union = "\nUNION ALL ".join(parts)
+    return (
+        _SETS
+        + f""", base AS (SELECT * FROM clean_contracts WHERE end_date <= (SELECT cutoff FROM period)),
+vals AS ({union}),
+batches AS (SELECT DISTINCT batch_id FROM assigned),
+cols AS (SELECT DISTINCT column_name, role FROM vals),
+sized AS (
+  SELECT b.batch_id, c.column_name, c.role,
+         (SELECT count(*) FROM vals v WHERE v.side = -1 AND v.column_name = c.column_name) AS n_baseline,
+         (SELECT count(DISTINCT level) FROM vals v
+            WHERE v.column_name = c.column_name AND (v.side = -1 OR v.side = b.batch_id)) AS n_levels
+  FROM batches b, cols c
+),
+chosen AS (
+  SELECT *, CASE
+    WHEN role = 'text' THEN 'text'
+    WHEN role = 'numerical' AND n_levels > 5 THEN CASE WHEN n_baseline <= 1000 THEN 'ks' ELSE 'wasserstein' END
+    WHEN n_baseline <= 1000 THEN CASE WHEN n_levels > 2 THEN 'chi_square' ELSE 'z_test' END
+    ELSE 'jensen_shannon' END AS method
+  FROM sized
+)
+SELECT CAST(batch_id AS INTEGER) AS batch_id, column_name, role, CAST(n_baseline AS BIGINT) AS n_baseline,
+       CAST(n_levels AS BIGINT) AS n_levels, method,
+       CAST(CASE WHEN method IN ('ks', 'chi_square', 'z_test') THEN 0.05 WHEN method = 'text' THEN 0.55 ELSE 0.1 END
+            AS DOUBLE) AS threshold
+FROM chosen"""
+    )
+
+
+# Reference SQL (DuckDB) of the chosen drift method per batch and column, used by the tests.
+DRIFT_METHOD_SELECT_SQL = _method_select_sql()

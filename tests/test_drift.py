@@ -118,6 +118,7 @@ SQL_CASES = [
     ("model_quality_by_batch", monitor.run_model_quality_by_batch, monitor.MODEL_QUALITY_BY_BATCH_SQL),
     ("run_leaderboard", monitor.run_run_leaderboard, monitor.RUN_LEADERBOARD_SQL),
     ("select_best_model", monitor.run_select_best_model, monitor.SELECT_BEST_MODEL_SQL),
+    ("drift_method_select", monitor.run_drift_method_select, monitor.DRIFT_METHOD_SELECT_SQL),
 ]
 
 
