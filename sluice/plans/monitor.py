@@ -496,3 +496,34 @@ FROM chosen"""
 
 # Reference SQL (DuckDB) of the chosen drift method per batch and column, used by the tests.
 DRIFT_METHOD_SELECT_SQL = _method_select_sql()
+
+
+def _correlated_sql() -> str:
+    from sluice.plans.monitoring_sets import _SETS
+
+    amounts = list(AMOUNTS)
+    pairs = [(a, b) for i, a in enumerate(amounts) for b in amounts[i + 1 :]]
+
+    def cells(source: str, keys: str) -> str:
+        out = []
+        for a, b in pairs:
+            den = f"regr_sxx({b}, {a}) * regr_syy({b}, {a})"
+            r = f"CASE WHEN {den} > 0 THEN greatest(-1.0, least(1.0, regr_sxy({b}, {a}) / sqrt({den}))) END"
+            out.append(f"SELECT {keys}abs({r}) AS c FROM {source}" + (" GROUP BY batch_id" if keys else ""))
+        return "\nUNION ALL ".join(out)
+
+    return (
+        _SETS
+        + f""", base AS (SELECT * FROM clean_contracts WHERE end_date <= (SELECT cutoff FROM period)),
+ref AS (SELECT max(c) AS reference FROM ({cells("base", "")})),
+val AS (SELECT batch_id, max(c) AS value FROM ({cells("assigned", "batch_id, ")}) GROUP BY batch_id)
+SELECT CAST(v.batch_id AS INTEGER) AS batch_id, 'highly_correlated_columns' AS test_name, v.value,
+       r.reference * 0.9 AS lower_bound, r.reference * 1.1 AS upper_bound,
+       CASE WHEN v.value IS NULL OR r.reference IS NULL THEN 'error'
+            WHEN v.value >= r.reference * 0.9 AND v.value <= r.reference * 1.1 THEN 'pass' ELSE 'fail' END AS status
+FROM val v, ref r"""
+    )
+
+
+# Reference SQL (DuckDB) of the correlated-columns test, used by the tests.
+MONITOR_CORRELATED_COLUMNS_SQL = _correlated_sql()

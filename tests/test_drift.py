@@ -119,6 +119,7 @@ SQL_CASES = [
     ("run_leaderboard", monitor.run_run_leaderboard, monitor.RUN_LEADERBOARD_SQL),
     ("select_best_model", monitor.run_select_best_model, monitor.SELECT_BEST_MODEL_SQL),
     ("drift_method_select", monitor.run_drift_method_select, monitor.DRIFT_METHOD_SELECT_SQL),
+    ("monitor_correlated_columns", monitor.run_monitor_correlated_columns, monitor.MONITOR_CORRELATED_COLUMNS_SQL),
 ]
 
 
