@@ -527,3 +527,44 @@ FROM val v, ref r"""
 
 # Reference SQL (DuckDB) of the correlated-columns test, used by the tests.
 MONITOR_CORRELATED_COLUMNS_SQL = _correlated_sql()
+
+
+def _duplicate_rows_sql() -> str:
+    from sluice.plans.monitoring_sets import _SETS
+
+    return (
+        _SETS
+        + """, base AS (SELECT * FROM clean_contracts WHERE end_date <= (SELECT cutoff FROM period)),
+ref AS (SELECT sum(n - 1) AS reference FROM (SELECT *, count(*) AS n FROM base GROUP BY ALL)),
+val AS (SELECT batch_id, sum(n - 1) AS value FROM (SELECT *, count(*) AS n FROM assigned GROUP BY ALL) GROUP BY batch_id)
+SELECT CAST(v.batch_id AS INTEGER) AS batch_id, 'number_of_duplicated_rows' AS test_name, CAST(v.value AS DOUBLE) AS value,
+       r.reference * 0.9 AS lower_bound, r.reference * 1.1 AS upper_bound,
+       CASE WHEN v.value >= r.reference * 0.9 AND v.value <= r.reference * 1.1 THEN 'pass' ELSE 'fail' END AS status
+FROM val v, ref r"""
+    )
+
+
+def _missing_columns_sql() -> str:
+    from sluice.contracts import CLEAN_COLUMNS, CLEAN_TEXT_COLUMNS
+    from sluice.plans.monitoring_sets import _SETS
+
+    def gap(c: str) -> str:
+        if c in AMOUNTS:
+            return f"{c} IS NULL OR isnan({c})"
+        if c in CLEAN_TEXT_COLUMNS:
+            return f"{c} IS NULL OR {c} = ''"
+        return f"{c} IS NULL"
+
+    total = " + ".join(f"max(CASE WHEN {gap(c)} THEN 1 ELSE 0 END)" for c in CLEAN_COLUMNS)
+    return (
+        _SETS
+        + f"""SELECT CAST(batch_id AS INTEGER) AS batch_id, 'number_of_columns_with_missing_values' AS test_name,
+       CAST({total} AS DOUBLE) AS value, CAST(5 AS DOUBLE) AS lower_bound, CAST(NULL AS DOUBLE) AS upper_bound,
+       CASE WHEN {total} > 5 THEN 'pass' ELSE 'warning' END AS status
+FROM assigned GROUP BY batch_id"""
+    )
+
+
+# Reference SQL (DuckDB) of two data monitoring tests, used by the tests.
+MONITOR_DUPLICATE_ROWS_SQL = _duplicate_rows_sql()
+MONITOR_MISSING_COLUMNS_SQL = _missing_columns_sql()

@@ -120,6 +120,8 @@ SQL_CASES = [
     ("select_best_model", monitor.run_select_best_model, monitor.SELECT_BEST_MODEL_SQL),
     ("drift_method_select", monitor.run_drift_method_select, monitor.DRIFT_METHOD_SELECT_SQL),
     ("monitor_correlated_columns", monitor.run_monitor_correlated_columns, monitor.MONITOR_CORRELATED_COLUMNS_SQL),
+    ("monitor_duplicate_rows", monitor.run_monitor_duplicate_rows, monitor.MONITOR_DUPLICATE_ROWS_SQL),
+    ("monitor_missing_columns", monitor.run_monitor_missing_columns, monitor.MONITOR_MISSING_COLUMNS_SQL),
 ]
 
 
