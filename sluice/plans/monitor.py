@@ -568,3 +568,50 @@ FROM assigned GROUP BY batch_id"""
 # Reference SQL (DuckDB) of two data monitoring tests, used by the tests.
 MONITOR_DUPLICATE_ROWS_SQL = _duplicate_rows_sql()
 MONITOR_MISSING_COLUMNS_SQL = _missing_columns_sql()
+
+
+def _baseline_rates_sql() -> str:
+    from sluice.plans.monitoring_sets import _PERIOD_CTE
+
+    return _with_clean(
+        _PERIOD_CTE.rstrip()
+        + """,
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY model_name, contract_no ORDER BY scored_at DESC, pred_id DESC) AS rn
+    FROM prediction_log WHERE score IS NOT NULL AND NOT isnan(score))
+  WHERE rn = 1
+),
+counts AS (
+  SELECT l.model_name,
+         count(*) FILTER (WHERE l.prediction = 1 AND c.is_non_profit = 1) AS tp,
+         count(*) FILTER (WHERE l.prediction = 1 AND c.is_non_profit <> 1) AS fp,
+         count(*) FILTER (WHERE l.prediction <> 1 AND c.is_non_profit <> 1) AS tn,
+         count(*) FILTER (WHERE l.prediction <> 1 AND c.is_non_profit = 1) AS fn
+  FROM clean_contracts c JOIN latest l ON l.contract_no = c.contract_number
+  WHERE c.end_date <= (SELECT cutoff FROM period)
+  GROUP BY l.model_name
+)
+SELECT model_name, tp / nullif(tp + fn, 0) AS tpr, tn / nullif(tn + fp, 0) AS tnr,
+       fp / nullif(fp + tn, 0) AS fpr, fn / nullif(fn + tp, 0) AS fnr
+FROM counts"""
+    )
+
+
+def _rate_test_sql(rate: str) -> str:
+    return f"""SELECT CAST(q.batch_id AS INTEGER) AS batch_id, q.model_name, '{rate}' AS test_name, q.{rate} AS value,
+       b.{rate} * 0.8 AS lower_bound, b.{rate} * 1.2 AS upper_bound,
+       CASE WHEN q.{rate} IS NULL OR b.{rate} IS NULL THEN 'error'
+            WHEN q.{rate} >= b.{rate} * 0.8 AND q.{rate} <= b.{rate} * 1.2 THEN 'pass' ELSE 'fail' END AS status
+FROM ({MODEL_QUALITY_BY_BATCH_SQL}) q LEFT JOIN ({_baseline_rates_sql()}) b USING (model_name)"""
+
+
+# Reference SQL (DuckDB) of the model monitoring tests, used by the tests.
+MONITOR_ROC_AUC_SQL = f"""SELECT CAST(batch_id AS INTEGER) AS batch_id, model_name, 'roc_auc' AS test_name, auc AS value,
+       CAST(0.8 AS DOUBLE) AS lower_bound, CAST(NULL AS DOUBLE) AS upper_bound,
+       CASE WHEN auc IS NULL THEN 'error' WHEN auc > 0.8 THEN 'pass' ELSE 'fail' END AS status
+FROM ({MODEL_QUALITY_BY_BATCH_SQL})"""
+MONITOR_TPR_SQL = _rate_test_sql("tpr")
+MONITOR_TNR_SQL = _rate_test_sql("tnr")
+MONITOR_FPR_SQL = _rate_test_sql("fpr")
+MONITOR_FNR_SQL = _rate_test_sql("fnr")

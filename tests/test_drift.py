@@ -122,6 +122,11 @@ SQL_CASES = [
     ("monitor_correlated_columns", monitor.run_monitor_correlated_columns, monitor.MONITOR_CORRELATED_COLUMNS_SQL),
     ("monitor_duplicate_rows", monitor.run_monitor_duplicate_rows, monitor.MONITOR_DUPLICATE_ROWS_SQL),
     ("monitor_missing_columns", monitor.run_monitor_missing_columns, monitor.MONITOR_MISSING_COLUMNS_SQL),
+    ("monitor_roc_auc", monitor.run_monitor_roc_auc, monitor.MONITOR_ROC_AUC_SQL),
+    ("monitor_tpr", monitor.run_monitor_tpr, monitor.MONITOR_TPR_SQL),
+    ("monitor_tnr", monitor.run_monitor_tnr, monitor.MONITOR_TNR_SQL),
+    ("monitor_fpr", monitor.run_monitor_fpr, monitor.MONITOR_FPR_SQL),
+    ("monitor_fnr", monitor.run_monitor_fnr, monitor.MONITOR_FNR_SQL),
 ]
 
 
