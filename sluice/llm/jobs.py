@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, line_dedup, packing, pseudonyms, simhash, toxicity
+from sluice.llm import bpe, context_mixing, fertility, license_scan, line_dedup, packing, pseudonyms, search, simhash, toxicity
 from sluice.sources.tables import read_table
 
 
@@ -69,3 +69,25 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every text's token ids and of the bytes they decode to."""
     return bpe.digests(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def measure_fertility(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents read like ordinary text of their language, by how tokenizers take them?"""
+    docs = read_table(spark, folder, "documents")
+    return fertility.judge(docs, tokenizer_file("piece_bpe_32k.model"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents carry licence phrases or notices, and where?"""
+    return license_scan.scan(read_table(spark, folder, "documents"))
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each text under a model of the others?  Low scores mark garbled text."""
+    return context_mixing.score(read_table(spark, folder, "documents"), fold_of(7) == 2)
+
+
+def search_similar(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches in the corpus for every hundredth document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return search.top_k(docs.filter("doc_id % 100 = 0"), docs)
