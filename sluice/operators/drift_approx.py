@@ -30,7 +30,7 @@ def _long(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> Da
     cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns]
     base = baseline.select(F.lit(BASELINE).alias("batch_id"), F.inline(F.array(*cells)))
     cur = current.select(F.col("batch_id").cast("int").alias("batch_id"), F.inline(F.array(*cells)))
-    return base.unionByName(cur).filter(is_valid_number(F.col("v")))
+    return base.unionByName(cur).filter(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
 def quantiles(baseline: DataFrame, current: DataFrame, columns: Sequence[str] = AMOUNTS, probs=(0.25, 0.5, 0.75, 0.95), accuracy: int = 100_000) -> DataFrame:
@@ -79,7 +79,7 @@ def compare_summaries(qb: pd.Series, qc: pd.Series) -> pd.DataFrame:
 def approximate_drift(baseline: DataFrame, current: DataFrame, columns: Sequence[str] = AMOUNTS, points: int = 10_000) -> DataFrame:
     """Per (batch, column): approximate KS statistic with its p-value, and normalised W1."""
     probs = [(i + 0.5) / points for i in range(points)]
-    rows = _long(baseline, current, columns)
+    rows = _long(baseline, current, columns).filter(is_valid_number(F.col("v")))
     sketches = rows.groupBy("batch_id", "column_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", probs, points * 10).alias("q"),

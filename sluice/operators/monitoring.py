@@ -57,7 +57,7 @@ def drifted_share(by_column: DataFrame, columns: Sequence[str] = AMOUNTS, bound:
 def surplus_copies(df: DataFrame, columns: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
     """Rows minus distinct rows (NULLs equal), per group: whole-row copies beyond the first."""
     counts = df.groupBy(*group, *columns).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy(*group).agg(F.sum(F.col("_n") - 1).alias("surplus"))
+    return counts.groupBy(*group).agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("surplus"))
 
 
 def duplicate_rows(baseline: DataFrame, assigned: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS, tolerance: float = 0.1) -> DataFrame:

@@ -181,7 +181,7 @@ def ingest_pages_to(pages: DataFrame, raw_dir: str, quarantine_dir: str) -> Data
     """
     spark = pages.sparkSession
     parsed = materialize(parse_pages(first_fetches(pages)))
-    append_table(quarantined(parsed), quarantine_dir, "api_page_quarantine")
+    append_table(quarantined(parse_pages(pages)), quarantine_dir, "api_page_quarantine")
     batch = run_folder(spark, "api-batch")
     replace_table(records_of(parsed), batch, "records")
     appended = read_table(spark, batch, "records")

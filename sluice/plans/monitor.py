@@ -17,7 +17,7 @@ from sluice.contracts import AMOUNTS, ROLES
 from sluice.operators import drift, drift_approx, monitoring, predictions, registry, text_drift
 from sluice.plans.inputs import clean_from_source, prediction_log
 from sluice.plans.monitoring_sets import MonitoringSets, sets_from_source
-from sluice.session import materialize, run_folder
+from sluice.session import materialize, run_folder, source_folder
 from sluice.sources.tables import append_table, read_table, replace_table
 
 MONITORED = tuple(AMOUNTS) + tuple(ROLES.categorical)
@@ -384,7 +384,7 @@ def append_snapshot(inputs: MonitorInputs, suite: DataFrame, root: str, tags=(),
 
 def run_monitor_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = monitor_inputs(spark, source_dir)
-    return append_snapshot(inputs, materialize(suite_of(inputs)), run_folder(spark, "snapshots"))
+    return append_snapshot(inputs, materialize(suite_of(inputs)), source_folder(spark, "monitoring", source_dir))
 
 
 def all_models_suite(inputs: MonitorInputs, models: DataFrame) -> DataFrame:
@@ -392,7 +392,7 @@ def all_models_suite(inputs: MonitorInputs, models: DataFrame) -> DataFrame:
     without predictions of a model gets NULL values and status 'error'."""
     suite = suite_of(inputs)
     model_list = models.agg(F.collect_set("model_name")).scalar()
-    grid = inputs.sets.windows.select("batch_id", F.explode(model_list).alias("model_name"))
+    grid = inputs.sets.assigned.select("batch_id").distinct().select("batch_id", F.explode(model_list).alias("model_name"))
     model_tests = ["roc_auc", "tpr", "tnr", "fpr", "fnr"]
     names = F.array(*[F.lit(t) for t in model_tests])
     expected = grid.select("batch_id", "model_name", F.explode(names).alias("test_name"))
@@ -418,7 +418,7 @@ def run_monitor_batches(spark: SparkSession, source_dir: str, tags=()) -> DataFr
     replace_table(drift.dataset_drift(inputs.by_column), root, "dataset_drift")
     models = prediction_log(spark, source_dir).select("model_name").distinct()
     suite = materialize(all_models_suite(inputs, models))
-    append_snapshot(inputs, suite, root, tags)
+    append_snapshot(inputs, suite, source_folder(spark, "monitoring", source_dir), tags)
     return suite.select(*monitoring.TEST_COLUMNS)
 
 

@@ -160,7 +160,7 @@ def train_and_compare(baseline: DataFrame, registry: str, experiment: str = "con
         auc = predictions.auc(scored.withColumn("_g", F.lit(0)), ["_g"], "score").first()["auc"]
         auc_label = predictions.auc(scored.withColumn("_g", F.lit(0)), ["_g"], "prediction01").first()["auc"]
         version = next_version(spark, registry, name)
-        path = f"{registry}/models/{name}/v{version}"
+        path = f"{registry}/models/{name}/{run_id}"
         model.write().save(path)
         learner = model.stages[-1]
         params = {p.name: str(v) for p, v in learner.extractParamMap().items() if p.name not in ("featuresCol", "labelCol")}

@@ -7,6 +7,7 @@ cluster that is the shared, fault-tolerant storage every executor can reach.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -41,9 +42,9 @@ def storage_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     if sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="sluice-")
-        sc.setCheckpointDir(root)
-        return root
+        # Spark adds a folder of its own; asking it back gives the same path as every later call.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sluice-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running sluice jobs")
 
 
@@ -52,6 +53,11 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{storage_root(spark)}/sluice/{purpose}/{uuid.uuid4().hex}"
 
 
+def source_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """The one folder under the storage root where a job keeps what outlasts its runs over a source."""
+    return f"{storage_root(spark)}/sluice/{purpose}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: point the context at the storage root."""
     sc = spark.sparkContext

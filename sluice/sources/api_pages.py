@@ -35,11 +35,16 @@ def _field_text(v):
     return v if isinstance(v, str) else str(v)
 
 
+def _reject(constant: str):
+    """NaN and Infinity are no JSON, though Python's parser takes them."""
+    raise ValueError(constant)
+
+
 def _parse_body(body: str):
     """(problem, records) of one page body; numbers keep their literal text."""
     try:
-        arr = json.loads(body, parse_float=str, parse_int=str)
-    except (ValueError, TypeError):
+        arr = json.loads(body, parse_float=str, parse_int=str, parse_constant=_reject)
+    except (ValueError, TypeError, RecursionError):
         return ("invalid_json", None)
     if not isinstance(arr, list) or not all(isinstance(o, dict) for o in arr):
         return ("not_array_of_objects", None)
@@ -85,6 +90,8 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_api_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records, quarantine) of a set of landed pages."""
-    parsed = parse_pages(first_fetches(pages))
-    return records_of(parsed), quarantined(parsed)
+    """(records, quarantine) of a set of landed pages.
+
+    Every unreadable page is quarantined, repeats included; refetches only yield no records.
+    """
+    return records_of(parse_pages(first_fetches(pages))), quarantined(parse_pages(pages))

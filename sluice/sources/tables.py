@@ -98,11 +98,12 @@ def publish_version(df: DataFrame, root: str, name: str) -> str:
     version = f"{stamp}-{uuid.uuid4().hex[:8]}"
     path = f"{table_path(root, name)}/version={version}"
     df.write.mode("errorifexists").parquet(path)
+    # Readers go by this list, which names a version only once all its rows are written.
+    append_table(df.sparkSession.createDataFrame([(version,)], "version string"), root, f"{name}_versions")
     return version
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest committed version of a published table (older versions are pruned)."""
-    versions = spark.read.parquet(table_path(root, name))
-    latest = versions.select(F.max("version")).scalar()
-    return versions.filter(F.col("version") == latest).drop("version")
+    """The newest finished version of a published table, also if it has no rows."""
+    latest = read_table(spark, root, f"{name}_versions").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{table_path(root, name)}/version={latest}")

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.session import run_folder
+from sluice.session import source_folder
 from sluice.sources.api_pages import first_fetches, parse_pages, quarantined, records_of
 from sluice.sources.tables import partitioned_table_exists, read_table
-from sluice.streaming.common import landing_stream, run_to_end, write_batch_partition
+from sluice.streaming.common import landing_stream, run_to_end, table_files, write_batch_partition
 
 SEEN = "api_seen_pages"
 RECORDS = "contract_records_api"
@@ -31,7 +31,7 @@ def ingest_batch(pages: DataFrame, batch_id: int, out_root: str) -> None:
     keyed = keyed.persist()
     parsed = parse_pages(keyed.drop("body_hash")).persist()
     write_batch_partition(records_of(parsed), f"{out_root}/{RECORDS}.parquet", batch_id)
-    write_batch_partition(quarantined(parsed), f"{out_root}/{QUARANTINE}.parquet", batch_id)
+    write_batch_partition(quarantined(parse_pages(pages)), f"{out_root}/{QUARANTINE}.parquet", batch_id)
     write_batch_partition(keyed.select("request_offset", "body_hash", "page_id"), f"{out_root}/{SEEN}.parquet", batch_id)
     parsed.unpersist()
     keyed.unpersist()
@@ -52,6 +52,6 @@ def ingested(spark: SparkSession, out_root: str) -> DataFrame:
 
 def run_stream_api_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     schema = spark.read.parquet(f"{source_dir}/api_pages.parquet").schema
-    root = run_folder(spark, "api-stream")
-    run_to_end(start(landing_stream(spark, source_dir, schema, "api_pages.parquet"), root, f"{root}/_checkpoint"))
+    root = source_folder(spark, "api-stream", source_dir)
+    run_to_end(start(landing_stream(spark, table_files(source_dir, "api_pages"), schema), root, f"{root}/_checkpoint"))
     return ingested(spark, root).select("page_id", "record_index", "contract_no", "agreed_amt", "term_start_date")

@@ -17,6 +17,14 @@ def landing_stream(
     return reader.parquet(folder)
 
 
+def table_files(folder: str, name: str) -> str:
+    """The source of a stream over a table, be it one file or a folder of files.
+
+    Streams take a single file only from a pattern, so this is one that the table's path alone matches.
+    """
+    return f"{folder}/{name}.parque[t]"
+
+
 def write_batch_partition(df: DataFrame, table_path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own partition, replacing it on a replay.
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from sluice.contracts import DEDUP_ORDER, KEY, RAW_COLUMNS, RENAMES
 from sluice.operators.cleaning import least_row, rename_columns, validate_contracts
-from sluice.session import run_folder
+from sluice.session import source_folder
 from sluice.sources.tables import publish_version, read_published, read_table
-from sluice.streaming.common import landing_stream, run_to_end, write_batch_partition
+from sluice.streaming.common import landing_stream, run_to_end, table_files, write_batch_partition
 
 KEPT_COLUMNS = tuple(RENAMES.get(c, c) for c in RAW_COLUMNS)
 
@@ -51,8 +51,8 @@ def publish_clean(spark: SparkSession, out_root: str) -> DataFrame:
 
 def run_stream_contract_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     schema = spark.read.parquet(f"{source_dir}/contract_records.parquet").schema
-    root = run_folder(spark, "contract-clean")
-    run_to_end(start(landing_stream(spark, source_dir, schema, "contract_records.parquet"), root, f"{root}/_checkpoint"))
+    root = source_folder(spark, "contract-clean", source_dir)
+    run_to_end(start(landing_stream(spark, table_files(source_dir, "contract_records"), schema), root, f"{root}/_checkpoint"))
     return publish_clean(spark, root).select(
         KEY, "supplier_type", "contract_awarded_amount", "payments_made", "start_date", "end_date", "is_non_profit"
     )

@@ -1,10 +1,8 @@
 """Daily summary of served predictions per model, kept current as the log streams in.
 
-Rows are deduplicated on pred_id (copies share scored_at) with state held for
-21 days of event time, so rows arriving up to 20 days late still count once.
-Each micro-batch appends its partial sums per (model, day) to a partials table;
-the summary adds the partials up, so any split into micro-batches gives the
-same result.
+Each micro-batch adds its rows to a table, however late they come, and the summary
+counts each prediction of that table once.  So nothing is dropped for its age, no state
+builds up in the stream, and any split into micro-batches gives the same result.
 """
 
 from __future__ import annotations
@@ -13,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import utc_day
-from sluice.session import run_folder
+from sluice.session import source_folder
 from sluice.sources.tables import partitioned_table_exists, read_table
-from sluice.streaming.common import landing_stream, run_to_end, write_batch_partition
+from sluice.streaming.common import landing_stream, run_to_end, table_files, write_batch_partition
 
 LATE_AFTER_MICROS = 86_400_000_000  # one day
+ROWS = "prediction_daily_rows"
+USED = ("pred_id", "model_name", "scored_at", "received_at", "score", "prediction")
 
 
 def contributions(batch: DataFrame) -> DataFrame:
-    """Partial sums of one micro-batch per model and UTC day of scoring."""
+    """Counts and sums per model and UTC day of scoring."""
     valid = F.col("score").isNotNull() & ~F.isnan("score")
     late = (F.unix_micros("received_at") - F.unix_micros("scored_at")) > F.lit(LATE_AFTER_MICROS)
     return batch.groupBy("model_name", utc_day(F.col("scored_at")).alias("day")).agg(
@@ -33,12 +33,11 @@ def contributions(batch: DataFrame) -> DataFrame:
     )
 
 
-def start(log: DataFrame, out_root: str, checkpoint: str, late_days: int = 21):
-    """Start the streaming summary over a stream of prediction log rows."""
-    deduped = log.withWatermark("scored_at", f"{late_days} days").dropDuplicates(["pred_id", "scored_at"])
-    partials = f"{out_root}/prediction_daily_partials.parquet"
+def start(log: DataFrame, out_root: str, checkpoint: str):
+    """Start collecting a stream of prediction log rows for the summary."""
+    rows = f"{out_root}/{ROWS}.parquet"
     return (
-        deduped.writeStream.foreachBatch(lambda df, batch_id: write_batch_partition(contributions(df), partials, batch_id))
+        log.select(*USED).writeStream.foreachBatch(lambda df, batch_id: write_batch_partition(df.distinct(), rows, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -46,35 +45,28 @@ def start(log: DataFrame, out_root: str, checkpoint: str, late_days: int = 21):
 
 
 def daily_summary(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current summary: partials of every committed micro-batch added up."""
-    if not partitioned_table_exists(spark, out_root, "prediction_daily_partials"):
+    """The current summary over the rows of every committed micro-batch."""
+    if not partitioned_table_exists(spark, out_root, ROWS):
         return spark.createDataFrame(
             [], "model_name string, day date, n bigint, mean_score double, positive_share double, n_invalid bigint, n_late bigint"
         )
-    parts = read_table(spark, out_root, "prediction_daily_partials")
-    totals = parts.groupBy("model_name", "day").agg(
-        F.sum("n").alias("n"),
-        F.sum("sum_score").alias("sum_score"),
-        F.sum("n_positive").alias("n_positive"),
-        F.sum("n_invalid").alias("n_invalid"),
-        F.sum("n_late").alias("n_late"),
-    )
+    totals = contributions(read_table(spark, out_root, ROWS).dropDuplicates(["pred_id", "scored_at"]))
     return totals.select(
         "model_name",
         "day",
-        F.col("n").cast("bigint"),
+        "n",
         F.try_divide(F.col("sum_score"), F.col("n")).alias("mean_score"),
         F.try_divide(F.col("n_positive").cast("double"), F.col("n")).alias("positive_share"),
-        F.col("n_invalid").cast("bigint"),
-        F.col("n_late").cast("bigint"),
+        "n_invalid",
+        "n_late",
     )
 
 
 def run_stream_prediction_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the landed prediction log through the summary and return the result."""
     schema = spark.read.parquet(f"{source_dir}/prediction_log.parquet").schema
-    root = run_folder(spark, "prediction-daily")
-    log = landing_stream(spark, source_dir, schema, "prediction_log.parquet")
+    root = source_folder(spark, "prediction-daily", source_dir)
+    log = landing_stream(spark, table_files(source_dir, "prediction_log"), schema)
     run_to_end(start(log, root, f"{root}/_checkpoint"))
     return daily_summary(spark, root)
 
