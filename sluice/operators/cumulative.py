@@ -14,10 +14,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def cuts_below(cuts: str, x: Column, most: int) -> Column:
+    """How many of the sorted ``cuts`` (at most ``most``) are less than ``x``, by binary search."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(most.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(F.col(cuts), at + step - 1) < x, at + step).otherwise(at))
+
+
 def running_sums(
     df: DataFrame,
     by: Sequence[str],
@@ -30,7 +36,7 @@ def running_sums(
     the last).  Order values must be distinct within a ``by`` group.
 
     Each group is cut into ``ranges`` ranges; by default as many as the session's
-    shuffle partitions (at least 8, at most 4096), which a large cluster sets in
+    shuffle partitions (at least 8), which a large cluster sets in
     proportion to its data, so one range stays a task-sized slice of a group.
     """
     by = list(by)
@@ -38,14 +44,13 @@ def running_sums(
         df = df.withColumn("_all", F.lit(0))
         return running_sums(df, ["_all"], order, sums, ranges).drop("_all")
     if ranges is None:
-        ranges = min(4096, max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        ranges = max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / ranges for i in range(1, ranges)]
     accuracy = max(10_000, 10 * ranges)
     cuts = df.groupBy(*by).agg(F.percentile_approx(F.col(order).cast("double"), probs, accuracy).alias("_cuts"))
-    # One row per group with at most 4095 cut points: bounded, safe to broadcast.
-    cut = df.join(F.broadcast(cuts), by, "inner")
+    cut = df.join(cuts, by, "inner")
     x = F.col(order).cast("double")
-    bucketed = cut.withColumn("_range", F.size(F.filter("_cuts", lambda b: b < x))).drop("_cuts")
+    bucketed = cut.withColumn("_range", cuts_below("_cuts", x, ranges)).drop("_cuts")
     totals = bucketed.groupBy(*by, "_range").agg(
         *[F.sum(s).alias(f"_t_{s}") for s in sums], F.min(order).alias("_first")
     )
@@ -57,8 +62,7 @@ def running_sums(
         *[F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).alias(f"_off_{s}") for s in sums],
         F.lead("_first").over(across).alias("_next_first"),
     )
-    # Range totals: one row per group and range, at most 4096 per group.
-    joined = bucketed.join(F.broadcast(offsets), [*by, "_range"], "inner")
+    joined = bucketed.join(offsets, [*by, "_range"], "inner")
     within = Window.partitionBy(*by, "_range").orderBy(order)
     upto = within.rowsBetween(Window.unboundedPreceding, 0)
     return joined.select(

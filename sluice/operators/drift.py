@@ -2,7 +2,7 @@
 
 All batches are scored in one pass.  Values of every column and side are
 reduced to counts per distinct value, with one count column per side (the
-baseline and each of at most ``max_batches`` batches).  From that one table:
+baseline and each batch found in the data).  From that one table:
 
 * numerical columns get exact empirical distribution functions through
   ``running_sums`` (Kolmogorov-Smirnov statistic, normalised Wasserstein-1);
@@ -25,6 +25,7 @@ from sluice.contracts import ROLES
 from sluice.functions.parsing import is_valid_number
 from sluice.functions.stats import chi2_p_value, ks_p_value, normal_two_sided_p
 from sluice.operators.cumulative import running_sums
+from sluice.session import materialize
 
 BASELINE_SIDE = -1
 THRESHOLDS = {"ks": 0.05, "chi_square": 0.05, "z_test": 0.05, "wasserstein": 0.1, "jensen_shannon": 0.1, "text": 0.55}
@@ -47,7 +48,7 @@ def level_counts(
     baseline: DataFrame,
     current: DataFrame,
     columns: Mapping[str, str],
-    max_batches: int = 10,
+    batches: Sequence[int],
     group: Sequence[str] = (),
 ) -> DataFrame:
     """Counts per (group, column, level) with one count column per side.
@@ -77,37 +78,37 @@ def level_counts(
 
     rows = long(baseline, F.lit(BASELINE_SIDE)).unionByName(long(current, F.col("batch_id").cast("int")))
     rows = rows.filter(F.col("level").isNotNull())
-    sides = [BASELINE_SIDE] + list(range(max_batches))
+    sides = [BASELINE_SIDE] + list(batches)
     return rows.groupBy(*group, "column_name", "level", "level_num").agg(
         *[F.count_if(F.col("side") == k).alias(_side(k)) for k in sides]
     )
 
 
-def _per_batch(counts: DataFrame, max_batches: int, group: Sequence[str]) -> DataFrame:
+def _per_batch(counts: DataFrame, batches: Sequence[int], group: Sequence[str]) -> DataFrame:
     """Unpivot the batch count columns: one row per level and batch present on either side."""
-    parts = F.array(*[F.struct(F.lit(k).alias("batch_id"), F.col(_side(k)).alias("c_k")) for k in range(max_batches)])
+    parts = F.array(*[F.struct(F.lit(k).alias("batch_id"), F.col(_side(k)).alias("c_k")) for k in batches])
     return counts.select(*group, "column_name", "level", "level_num", "c_b", F.inline(parts)).filter(
         (F.col("c_b") > 0) | (F.col("c_k") > 0)
     )
 
 
-def level_sizes(counts: DataFrame, max_batches: int = 10, group: Sequence[str] = ()) -> DataFrame:
+def level_sizes(counts: DataFrame, batches: Sequence[int], group: Sequence[str] = ()) -> DataFrame:
     """Per (group, column, batch): baseline size n, batch size m, and levels on either side.
 
     One aggregation over the per-value counts, without laying them out per batch.
     """
     group = list(group)
     aggs = [F.sum("c_b").alias("n")]
-    for k in range(max_batches):
+    for k in batches:
         aggs += [F.sum(_side(k)).alias(f"m_{k}"), F.count_if((F.col("c_b") > 0) | (F.col(_side(k)) > 0)).alias(f"l_{k}")]
     wide = counts.groupBy(*group, "column_name").agg(*aggs)
     parts = F.array(
-        *[F.struct(F.lit(k).alias("batch_id"), F.col(f"m_{k}").alias("m"), F.col(f"l_{k}").alias("n_levels")) for k in range(max_batches)]
+        *[F.struct(F.lit(k).alias("batch_id"), F.col(f"m_{k}").alias("m"), F.col(f"l_{k}").alias("n_levels")) for k in batches]
     )
     return wide.select(*group, "column_name", "n", F.inline(parts))
 
 
-def category_statistics(counts: DataFrame, max_batches: int = 10, group: Sequence[str] = (), sizes: DataFrame | None = None) -> DataFrame:
+def category_statistics(counts: DataFrame, batches: Sequence[int], group: Sequence[str] = (), sizes: DataFrame | None = None) -> DataFrame:
     """Per (group, column, batch): sizes, levels, chi-square, new-level flag, JS distance, z.
 
     Sizes per side come from a first aggregate; the statistics join those few
@@ -115,8 +116,8 @@ def category_statistics(counts: DataFrame, max_batches: int = 10, group: Sequenc
     """
     group = list(group)
     keys = [*group, "column_name", "batch_id"]
-    long = _per_batch(counts, max_batches, group)
-    totals = level_sizes(counts, max_batches, group) if sizes is None else sizes
+    long = _per_batch(counts, batches, group)
+    totals = level_sizes(counts, batches, group) if sizes is None else sizes
     # Bounded: one row per group, column and batch.
     joined = long.join(F.broadcast(totals), keys)
     n, m = F.col("n").cast("double"), F.col("m").cast("double")
@@ -149,12 +150,12 @@ def category_statistics(counts: DataFrame, max_batches: int = 10, group: Sequenc
     )
 
 
-def distribution_statistics(counts: DataFrame, baseline_std: DataFrame, max_batches: int = 10, group: Sequence[str] = ()) -> DataFrame:
+def distribution_statistics(counts: DataFrame, baseline_std: DataFrame, batches: Sequence[int], group: Sequence[str] = ()) -> DataFrame:
     """Per (group, column, batch) of numerical columns: exact KS statistic and the
     normalised Wasserstein-1 distance, from running counts over distinct values."""
     group = list(group)
     by = [*group, "column_name"]
-    sides = [BASELINE_SIDE] + list(range(max_batches))
+    sides = [BASELINE_SIDE] + list(batches)
     numeric = counts.filter(F.col("level_num").isNotNull())
     sizes = numeric.groupBy(*by).agg(*[F.sum(_side(k)).alias(f"t_{_side(k)}") for k in sides])
     cum = running_sums(numeric, by, "level_num", [_side(k) for k in sides])
@@ -163,7 +164,7 @@ def distribution_statistics(counts: DataFrame, baseline_std: DataFrame, max_batc
     fb = F.try_divide(F.col("cum_c_b"), F.col("t_c_b"))
     gap = F.coalesce(F.col("next_level_num") - F.col("level_num"), F.lit(0.0))
     aggs = []
-    for k in range(max_batches):
+    for k in batches:
         diff = F.abs(fb - F.try_divide(F.col(f"cum_{_side(k)}"), F.col(f"t_{_side(k)}")))
         aggs += [F.max(diff).alias(f"d_{k}"), F.sum(diff * gap).alias(f"w_{k}")]
     wide = joined.groupBy(*by).agg(*aggs)
@@ -171,7 +172,7 @@ def distribution_statistics(counts: DataFrame, baseline_std: DataFrame, max_batc
         *by,
         F.inline(
             F.array(
-                *[F.struct(F.lit(k).alias("batch_id"), F.col(f"d_{k}").alias("ks"), F.col(f"w_{k}").alias("w_raw")) for k in range(max_batches)]
+                *[F.struct(F.lit(k).alias("batch_id"), F.col(f"d_{k}").alias("ks"), F.col(f"w_{k}").alias("w_raw")) for k in batches]
             )
         ),
     )
@@ -212,7 +213,6 @@ def drift_statistics(
     baseline: DataFrame,
     current: DataFrame,
     columns: Mapping[str, str] | None = None,
-    max_batches: int = 10,
     group: Sequence[str] = (),
 ) -> DataFrame:
     """Everything the drift queries need, one row per (group, batch, column).
@@ -222,9 +222,11 @@ def drift_statistics(
     """
     columns = dict(columns or default_columns())
     group = list(group)
-    counts = level_counts(baseline, current, columns, max_batches, group)
+    # One count column per batch: as many as there are windows, which are few.
+    batches = sorted(r[0] for r in current.select(F.col("batch_id").cast("int")).distinct().collect() if r[0] is not None)
+    counts = materialize(level_counts(baseline, current, columns, batches, group))
     keys = [*group, "column_name", "batch_id"]
-    sizes = level_sizes(counts, max_batches, group)
+    sizes = level_sizes(counts, batches, group)
     # Category tests apply to categorical columns, and to numerical ones only when a
     # batch can have at most 5 levels, which needs at most 5 baseline levels.
     numeric_cols = [c for c, r in columns.items() if r == "numerical"]
@@ -232,10 +234,10 @@ def drift_statistics(
     eligible = base_levels.filter(~F.col("column_name").isin(*numeric_cols) | (F.col("_bl") <= 5)).drop("_bl")
     # One row per group and column: bounded.
     cat_counts = counts.join(F.broadcast(eligible), [*group, "column_name"], "left_semi")
-    cat = category_statistics(cat_counts, max_batches, group, sizes).drop("n", "m", "n_levels")
+    cat = category_statistics(cat_counts, batches, group, sizes).drop("n", "m", "n_levels")
     stats = sizes.join(cat, keys, "left")
     if numeric_cols:
-        dist = distribution_statistics(counts, baseline_spread(baseline, columns, group), max_batches, group)
+        dist = distribution_statistics(counts, baseline_spread(baseline, columns, group), batches, group)
         stats = stats.join(dist, keys, "left")
     else:
         stats = stats.withColumn("ks", F.lit(None).cast("double")).withColumn("wasserstein", F.lit(None).cast("double"))

@@ -1,12 +1,10 @@
 """Drift of the amounts from compact summaries, for data too large to sort.
 
-Each side (the baseline, every batch) and column is reduced to one quantile
-sketch (``percentile_approx`` at a fine grid of probabilities), merged
-map-side like any aggregate; the baseline is summarised once for all batches.
-The KS statistic compares the two empirical distribution functions read off
-the summaries; the Wasserstein-1 distance integrates the gap between the two
-quantile functions.  With a grid of ``points`` probabilities both are within a
-few ``1 / points`` of the exact values.
+Quantiles of every set (the baseline and each batch) cut a column's values into ranges.
+Each set is then reduced to its count per range and to the area that its values leave
+below the range's upper end.  At the cuts both distribution functions are exact, and so
+is the signed area between them in every range; only where the two curves cross inside
+a range is the Wasserstein distance approximate.  Far outliers keep their full weight.
 """
 
 from __future__ import annotations
@@ -22,6 +20,8 @@ from pyspark.sql import types as T
 from sluice.contracts import AMOUNTS
 from sluice.functions.parsing import is_valid_number
 from sluice.functions.stats import ks_p_value
+from sluice.operators.cumulative import cuts_below
+from sluice.session import materialize
 
 BASELINE = -1
 
@@ -54,46 +54,57 @@ def amount_quantiles(baseline: DataFrame, current: DataFrame, columns: Sequence[
     )
 
 
+#: Quantiles ever closer to both ends, so that no range of a long tail holds much.
+TAILS = [10.0**-k for k in range(4, 8)]
+
+
 SUMMARY = T.StructType([T.StructField("ks", T.DoubleType()), T.StructField("w_raw", T.DoubleType())])
 
 
 @F.pandas_udf(SUMMARY)
-def compare_summaries(qb: pd.Series, qc: pd.Series) -> pd.DataFrame:
-    """KS statistic and unnormalised W1 distance of two quantile summaries (one row each)."""
-    ks, w = [], []
-    for a, b in zip(qb, qc):
-        if a is None or b is None or len(a) == 0 or len(b) == 0:
-            ks.append(None)
-            w.append(None)
+def compare_ranges(
+    cuts: pd.Series, base_at: pd.Series, base_n: pd.Series, base_area: pd.Series, at: pd.Series, n: pd.Series, area: pd.Series
+) -> pd.DataFrame:
+    """KS statistic and unnormalised W1 distance of two sets, from their counts and areas by range."""
+    out = []
+    for edges, *sides in zip(cuts, zip(base_at, base_n, base_area), zip(at, n, area)):
+        if edges is None or any(side[0] is None for side in sides):
+            out.append((None, None))
             continue
-        a = np.sort(np.asarray(a, dtype=float))
-        b = np.sort(np.asarray(b, dtype=float))
-        xs = np.union1d(a, b)
-        fa = np.searchsorted(a, xs, side="right") / len(a)
-        fb = np.searchsorted(b, xs, side="right") / len(b)
-        ks.append(float(np.max(np.abs(fa - fb))))
-        w.append(float(np.mean(np.abs(a - b))) if len(a) == len(b) else None)
-    return pd.DataFrame({"ks": ks, "w_raw": w})
+        widths = np.diff(edges, prepend=edges[0])
+        below, under = [], []
+        for places, counts, areas in sides:
+            share = np.bincount(places, counts, len(edges)) / np.sum(counts)
+            below.append(np.cumsum(share))
+            under.append((below[-1] - share) * widths + np.bincount(places, areas, len(edges)) / np.sum(counts))
+        out.append((np.abs(below[0] - below[1]).max(), np.abs(under[0] - under[1]).sum()))
+    return pd.DataFrame(out, columns=["ks", "w_raw"], dtype="float64")
 
 
-def approximate_drift(baseline: DataFrame, current: DataFrame, columns: Sequence[str] = AMOUNTS, points: int = 10_000) -> DataFrame:
+def approximate_drift(baseline: DataFrame, current: DataFrame, columns: Sequence[str] = AMOUNTS, points: int = 1_000) -> DataFrame:
     """Per (batch, column): approximate KS statistic with its p-value, and normalised W1."""
-    probs = [(i + 0.5) / points for i in range(points)]
+    probs = [*TAILS, *[i / points for i in range(1, points)], *[1 - p for p in TAILS]]
     rows = _long(baseline, current, columns).filter(is_valid_number(F.col("v")))
-    sketches = rows.groupBy("batch_id", "column_name").agg(
+    sets = rows.groupBy("batch_id", "column_name").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", probs, points * 10).alias("q"),
+        F.concat(F.array(F.min("v"), F.max("v")), F.percentile_approx("v", probs, 100 * points)).alias("q"),
         F.stddev_pop("v").alias("std"),
     )
-    base = sketches.filter(F.col("batch_id") == BASELINE).select(
-        "column_name", F.col("n").alias("n_b"), F.col("q").alias("q_b"), F.col("std").alias("std_b")
+    sets = materialize(sets)
+    cuts = sets.groupBy("column_name").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("q")))).alias("cuts"))
+    most = (len(probs) + 2) * max(1, sets.select("batch_id").distinct().count())
+    # One row per column, with some thousand cuts.
+    placed = rows.join(F.broadcast(cuts), "column_name").withColumn("at", cuts_below("cuts", F.col("v"), most))
+    ranges = (
+        placed.groupBy("batch_id", "column_name", "at").agg(F.count(F.lit(1)).alias("n"), F.sum(F.get("cuts", F.col("at")) - F.col("v")).alias("area"))
+        .groupBy("batch_id", "column_name").agg(F.collect_list(F.struct("at", "n", "area")).alias("r"))
     )
-    cur = sketches.filter(F.col("batch_id") != BASELINE)
+    summaries = sets.drop("q").join(ranges, ["batch_id", "column_name"])
+    base = summaries.filter(F.col("batch_id") == BASELINE).select("column_name", F.col("n").alias("n_b"), F.col("r").alias("r_b"), F.col("std").alias("std_b"))
     batches = current.select(F.col("batch_id").cast("int").alias("batch_id")).distinct()
     grid = batches.select("batch_id", F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
-    # One summary row per column for the baseline and per batch and column: bounded.
-    joined = grid.join(F.broadcast(cur), ["batch_id", "column_name"], "left").join(F.broadcast(base), "column_name", "left")
-    cmp = joined.withColumn("_c", compare_summaries(F.col("q_b"), F.col("q")))
+    joined = grid.join(summaries, ["batch_id", "column_name"], "left").join(base, "column_name", "left").join(cuts, "column_name", "left")
+    cmp = joined.withColumn("_c", compare_ranges("cuts", "r_b.at", "r_b.n", "r_b.area", "r.at", "r.n", "r.area"))
     n = F.col("n_b").cast("double")
     m = F.col("n").cast("double")
     ks = F.col("_c.ks")

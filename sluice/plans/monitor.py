@@ -29,9 +29,9 @@ def monitored_columns(include_text: bool = False) -> dict[str, str]:
     return cols if include_text else {c: r for c, r in cols.items() if r != "text"}
 
 
-def drift_table(sets: MonitoringSets, max_batches: int = 10, include_text: bool = False) -> DataFrame:
+def drift_table(sets: MonitoringSets, include_text: bool = False) -> DataFrame:
     """Drift statistics of every batch and monitored column, checkpointed (it is small)."""
-    stats = drift.drift_statistics(sets.baseline, sets.assigned, monitored_columns(include_text), max_batches)
+    stats = drift.drift_statistics(sets.baseline, sets.assigned, monitored_columns(include_text))
     return materialize(drift.scored(stats))
 
 
@@ -131,13 +131,13 @@ def run_model_quality_by_batch(spark: SparkSession, source_dir: str) -> DataFram
     return predictions.model_quality_by_batch(sets.assigned, latest)
 
 
-def target_prediction_drift(sets: MonitoringSets, latest: DataFrame, max_batches: int = 10) -> DataFrame:
+def target_prediction_drift(sets: MonitoringSets, latest: DataFrame) -> DataFrame:
     """Drift of the label and of each model's prediction, per batch and model."""
     cols = {"target": "categorical", "prediction": "categorical"}
     preds = latest.select("model_name", "contract_number", F.col("is_non_profit").alias("target"), "prediction")
     base = sets.baseline.select("contract_number").join(preds, "contract_number")
     cur = sets.assigned.select("batch_id", "contract_number").join(preds, "contract_number")
-    stats = drift.scored(drift.drift_statistics(base, cur, cols, max_batches, group=["model_name"]))
+    stats = drift.scored(drift.drift_statistics(base, cur, cols, group=["model_name"]))
     return stats.select("batch_id", "model_name", "column_name", "method", "score", "drifted")
 
 
@@ -292,9 +292,9 @@ class MonitorInputs:
     base_rates: DataFrame
 
 
-def monitor_inputs(spark: SparkSession, source_dir: str, max_batches: int = 10) -> MonitorInputs:
+def monitor_inputs(spark: SparkSession, source_dir: str) -> MonitorInputs:
     sets, latest = quality_inputs(spark, source_dir)
-    by_col = by_column(drift_table(sets, max_batches))
+    by_col = by_column(drift_table(sets))
     quality = materialize(predictions.model_quality_by_batch(sets.assigned, latest))
     base_rates = materialize(predictions.baseline_rates(sets.baseline, latest))
     return MonitorInputs(sets, latest, by_col, quality, base_rates)

@@ -21,7 +21,7 @@ def sides(spark, base, cur, col="v", kind="double"):
 
 def stats_of(spark, base, cur, role, kind="double"):
     b, c = sides(spark, base, cur, kind=kind)
-    out = drift.scored(drift.drift_statistics(b, c, {"v": role}, max_batches=3))
+    out = drift.scored(drift.drift_statistics(b, c, {"v": role}))
     return {r.batch_id: r for r in out.collect()}
 
 
@@ -36,6 +36,12 @@ def test_published_law_values(spark):
     assert c[1].jensen_shannon == pytest.approx(0.0, abs=1e-12)
 
 
+def test_every_batch_of_the_data_is_scored(spark):
+    s = stats_of(spark, [1.0, 2.0, 3.0, 4.0], {k: [float(k), k + 1.0] for k in range(12)}, "numerical")
+    assert set(s) == set(range(12))
+    assert s[11].n_current == 2 and s[11].ks_statistic == 1.0 and s[11].drifted is (s[11].ks_p_value < 0.05)
+
+
 def test_z_test_sign_flips_with_level_and_single_level(spark):
     a = stats_of(spark, [0, 0, 0, 1], {0: [1, 1, 0, 1], 1: [0, 0]}, "categorical", "int")
     b = stats_of(spark, [1, 1, 1, 0], {0: [0, 0, 1, 0], 1: [1, 1]}, "categorical", "int")

@@ -25,6 +25,16 @@ def test_approximate_drift_within_allowed_error(spark, sets):
         assert abs(r.score - e.wasserstein) <= 0.02 + 0.05 * e.wasserstein
 
 
+def test_one_far_outlier_keeps_its_weight(spark):
+    values = spark.range(30_000).select((F.col("id") % 100 / 100.0).alias("v"))
+    current = values.withColumn("batch_id", F.lit(0))
+    outlier = spark.createDataFrame([(1e6, 0)], "v double, batch_id int")
+    r = drift_approx.approximate_drift(values, current.unionByName(outlier), ["v"]).first()
+    exact = drift.drift_statistics(values, current.unionByName(outlier), {"v": "numerical"}).first().wasserstein
+    assert exact > 100 and r.w_drifted
+    assert abs(r.score - exact) <= 0.02 + 0.05 * exact
+
+
 def test_quantiles_rank_within_tolerance(spark, sets):
     q = {(r.batch_id, r.column_name): r for r in drift_approx.amount_quantiles(sets.baseline, sets.assigned).collect()}
     base = sets.baseline.toPandas()
