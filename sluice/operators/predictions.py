@@ -87,6 +87,18 @@ def evaluate_auc(log: DataFrame, clean: DataFrame, label: str = TARGET) -> DataF
     )
 
 
+def score_calibration(log: DataFrame, clean: DataFrame, bins: int = 10, label: str = TARGET) -> DataFrame:
+    """Per served model version and score bin: predictions, mean score and share of positives.
+
+    Bins have equal widths from 0 to 1; scores outside go to the first or last bin.
+    """
+    # Compared with each edge, as multiplying would round scores on an edge into the wrong bin.
+    place = sum((F.col("score") >= k / bins).cast("int") for k in range(1, bins))
+    return scored_predictions(log, clean, label).groupBy("model_name", "model_version", place.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.avg((F.col(label) == 1).cast("double")).alias("positive_share")
+    )
+
+
 def confusion(prediction: Column, label: Column) -> list[Column]:
     return [
         F.count_if((prediction == 1) & (label == 1)).alias("tp"),

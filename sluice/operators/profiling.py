@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.contracts import KEY, NUMERIC_COLUMNS
+from sluice.contracts import KEY, NUMERIC_COLUMNS, RAW_COLUMNS
+from sluice.operators.cleaning import CLEAN_CONTRACTS_CTE
 
 
 def top_values(df: DataFrame, column: str, k: int = 10) -> DataFrame:
@@ -58,6 +59,40 @@ def contracts_over_time(df: DataFrame, date_col: str = "start_date", key: str =
     return df.groupBy(date_col).agg(F.count(key).alias("contracts")).orderBy(date_col)
 
 
+def spend_by_department(clean: DataFrame) -> DataFrame:
+    """Awarded, paid and outstanding money by department and start year, with subtotals and a total."""
+    level = F.element_at(F.array(*map(F.lit, ("department_year", "department", "year", "total"))), (F.grouping_id() + 1).cast("int"))
+    sums = {"awarded": "contract_awarded_amount", "paid": "payments_made", "outstanding": "purchase_orders_outstanding"}
+    found = clean.cube("department_code", "start_year").agg(
+        level.alias("level"), F.count(F.lit(1)).alias("n"), *[F.sum(F.col(c).cast("double")).alias(name) for name, c in sums.items()]
+    )
+    return found.select("level", "department_code", "start_year", "n", *sums, F.try_divide("paid", "awarded").alias("paid_share"))
+
+
+def profile_raw_columns(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """Gaps, distinct values, text lengths and the most common value of each text column.
+
+    Rows are first counted per distinct value, so a value that most rows share costs no more than any other.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    values = raw.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    some, length = F.col("value").isNotNull(), F.length("value")
+    top = F.min(F.when(some, F.struct((-F.col("n")).alias("n"), "value")))
+    profile = values.groupBy("column_name").agg(
+        F.sum(F.when(~some, F.col("n"))).alias("n_null"), F.sum(F.when(F.trim("value") == "", F.col("n"))).alias("n_blank"),
+        F.count("value").alias("n_distinct"), F.min(length).alias("min_length"), F.max(length).alias("max_length"), top.alias("top"),
+    )
+    every = raw.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+
+    def counted(name: str, value: Column | str) -> Column:
+        return F.coalesce(value, F.lit(0)).cast("long").alias(name)
+
+    return every.join(profile, "column_name", "left").select(
+        "column_name", *[counted(c, c) for c in ("n_null", "n_blank", "n_distinct")], "min_length", "max_length",
+        F.col("top.value").alias("top_value"), counted("top_count", -F.col("top.n")),
+    )
+
+
 def _pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
 
@@ -161,8 +196,6 @@ def profile_contracts(clean: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_values_sql(column: str, k: int = 10) -> str:
-    from sluice.operators.cleaning import CLEAN_CONTRACTS_CTE
-
     return CLEAN_CONTRACTS_CTE + (
         f"SELECT {column}, count(*) AS total FROM clean_contracts WHERE {column} IS NOT NULL "
         f"GROUP BY {column} ORDER BY total DESC, {column} LIMIT {k}"
@@ -170,8 +203,6 @@ def top_values_sql(column: str, k: int = 10) -> str:
 
 
 def count_by_flag_sql(chart: str) -> str:
-    from sluice.operators.cleaning import CLEAN_CONTRACTS_CTE
-
     flag, yes, no = FLAG_CHARTS[chart]
     return CLEAN_CONTRACTS_CTE + (
         f"SELECT CASE WHEN {flag} = 1 THEN '{yes}' ELSE '{no}' END AS label, count(*) AS contracts "
@@ -194,8 +225,6 @@ def _corr_sql_cells(columns: Sequence[str]) -> str:
 
 
 def _sql_constants():
-    from sluice.operators.cleaning import CLEAN_CONTRACTS_CTE
-
     over_time = (
         "SELECT start_date, count(contract_number) AS contracts FROM clean_contracts "
         "GROUP BY start_date ORDER BY start_date"
@@ -235,3 +264,19 @@ TOP_PRIME_SUPPLIERS_SQL = top_values_sql("supplier_name_prime_contractor")
 CONTRACTS_BY_SOURCE_TYPE_SQL = count_by_flag_sql("contracts_by_source_type")
 CONTRACTS_BY_PROFIT_STATUS_SQL = count_by_flag_sql("contracts_by_profit_status")
 CONTRACTS_BY_OUTSTANDING_SQL = count_by_flag_sql("contracts_by_outstanding")
+
+SPEND_BY_DEPARTMENT_SQL = CLEAN_CONTRACTS_CTE + """
+SELECT ['department_year', 'department', 'year', 'total'][1 + grouping(department_code, start_year)] AS level,
+       department_code, start_year, count(*) AS n, sum(CAST(contract_awarded_amount AS DOUBLE)) AS awarded,
+       sum(CAST(payments_made AS DOUBLE)) AS paid, sum(CAST(purchase_orders_outstanding AS DOUBLE)) AS outstanding,
+       sum(CAST(payments_made AS DOUBLE)) / nullif(sum(CAST(contract_awarded_amount AS DOUBLE)), 0) AS paid_share
+FROM clean_contracts GROUP BY CUBE (department_code, start_year) HAVING count(*) > 0"""
+
+PROFILE_RAW_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) - count({c}) AS n_null, count(*) FILTER (WHERE trim({c}, ' ') = '') AS n_blank,
+       count(DISTINCT {c}) AS n_distinct, min(length({c})) AS min_length, max(length({c})) AS max_length,
+       (SELECT {c} FROM contract_records WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, {c} LIMIT 1) AS top_value,
+       coalesce((SELECT count(*) FROM contract_records WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY 1 DESC LIMIT 1), 0) AS top_count
+FROM contract_records"""
+    for c in RAW_COLUMNS
+)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.contracts import AMOUNTS, CLEAN_COLUMNS, DATE_PARTS, FLAGS, KEY, RAW_COLUMNS
@@ -218,3 +218,30 @@ def enforce(gate: str, results: DataFrame, strict: bool = False) -> DataFrame:
     if failures:
         raise GateFailed(gate, results, failures)
     return results
+
+
+def check_freshness(raw: DataFrame, runs: DataFrame, max_hours: float = 24.0) -> DataFrame:
+    """Per landing run: the newest row landed by its end, that row's age, and whether it is too old.
+
+    Moments are reduced to distinct ones, then to the last of each day; a run looks up its own
+    day's moments and the last of all earlier days.
+    """
+    runs = runs.distinct().select("run_id", F.coalesce("finished_at", "started_at").alias("checked_at")).withColumn("day", F.to_date("checked_at"))
+    landed = raw.filter("landed_at is not null").select("landed_at").distinct().withColumn("day", F.to_date("landed_at"))
+    same_day = runs.join(landed, "day").filter("landed_at <= checked_at").groupBy("run_id").agg(F.max("landed_at").alias("today"))
+    last = landed.groupBy("day").agg(F.max("landed_at").alias("last"))
+    # One row per calendar day, so one task suffices at any size.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = runs.select("day").distinct().join(last, "day", "full").select("day", F.max("last").over(earlier).alias("before"))
+    newest = F.coalesce("today", "before")
+    age = (F.unix_micros("checked_at") - F.unix_micros(newest)) / 3.6e9
+    return runs.join(days, "day", "left").join(same_day, "run_id", "left").select(
+        "run_id", "checked_at", newest.alias("newest_landed_at"), age.alias("age_hours"), F.when(age <= max_hours, "pass").otherwise("fail").alias("status")
+    )
+
+
+CHECK_FRESHNESS_SQL = """
+SELECT run_id, checked_at, landed_at AS newest_landed_at, (epoch_us(checked_at) - epoch_us(landed_at)) / 3.6e9 AS age_hours,
+       CASE WHEN epoch_us(checked_at) - epoch_us(landed_at) <= 24 * 3.6e9 THEN 'pass' ELSE 'fail' END AS status
+FROM (SELECT DISTINCT run_id, coalesce(finished_at, started_at) AS checked_at FROM landing_runs) r
+ASOF LEFT JOIN (SELECT DISTINCT landed_at FROM contract_records WHERE landed_at IS NOT NULL) c ON r.checked_at >= c.landed_at"""

@@ -2,10 +2,12 @@
 
 For every text column and batch at once, a multinomial naive Bayes classifier
 (baseline = class 0, batch = class 1) is trained on half of the contracts and
-scored on the other half; the drift score is the hold-out ROC AUC.  Training
-is token counting (aggregates), scoring is a join of hold-out tokens to the
-per-batch token counts, and AUC uses the exact rank statistic.  Contracts are
+scored on the other half; the drift score is the hold-out ROC AUC.  Contracts are
 split by contract_number, so copies of a contract never cross halves.
+
+Texts repeat a lot, so each distinct text of a column is kept once, with its number
+of contracts per side and half.  Words are counted from those, and each distinct text
+is scored once for all batches.  A text without any word carries no evidence and scores 0.
 Identical text on both sides gives every document the same score (AUC 0.5).
 """
 
@@ -13,97 +15,98 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.contracts import KEY, ROLES
-from sluice.operators.predictions import auc
+from sluice.operators.cumulative import running_sums
+from sluice.session import materialize
 
-BASELINE = -1
 TOKEN = r"[^\p{L}\p{N}]+"
 
 
-def _docs(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("text")) for c in columns]
-    base = baseline.select(KEY, F.lit(BASELINE).alias("side"), F.inline(F.array(*cells)))
-    cur = current.select(KEY, F.col("batch_id").cast("int").alias("side"), F.inline(F.array(*cells)))
-    docs = base.unionByName(cur).filter(F.col("text").isNotNull())
-    return docs.withColumn("half", F.pmod(F.xxhash64(F.lit("text-drift"), F.col(KEY)), F.lit(2)))
-
-
-def text_drift(baseline: DataFrame, current: DataFrame, columns: Sequence[str] = ROLES.text, threshold: float = 0.55) -> DataFrame:
-    """Per (batch, text column): hold-out AUC of baseline-versus-batch naive Bayes."""
-    # A document is one contract's text in one column on one side.
-    docs = _docs(baseline, current, columns).withColumn("doc", F.struct(F.col(KEY), F.col("side")))
-    tokens = docs.select(
-        "doc", "side", "column_name", "half", F.explode(F.split(F.lower("text"), TOKEN)).alias("token")
-    ).filter(F.length("token") > 0)
-    train = tokens.filter(F.col("half") == 0)
-    counts = train.groupBy("column_name", "side", "token").agg(F.count(F.lit(1)).alias("c"))
-    totals = counts.groupBy("column_name", "side").agg(F.sum("c").alias("total"))
-    vocab = counts.groupBy("column_name").agg(F.countDistinct("token").alias("v"))
-    base_counts = counts.filter(F.col("side") == BASELINE).select("column_name", "token", F.col("c").alias("cb"))
-    batch_counts = counts.filter(F.col("side") != BASELINE).select(
-        "column_name", F.col("side").alias("batch_id"), "token", F.col("c").alias("ck")
+def _texts(baseline: DataFrame, current: DataFrame, columns: Sequence[str], sides: int) -> DataFrame:
+    """Distinct texts per column, with arrays of contracts per side (0 is the baseline) for either half."""
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("text")) for c in columns]))
+    docs = baseline.select(KEY, F.lit(0).alias("side"), cells).unionByName(current.select(KEY, "side", cells))
+    half = F.pmod(F.xxhash64(F.lit("text-drift"), F.col(KEY)), F.lit(2))
+
+    def contracts(of_half: int) -> Column:
+        return F.array(*[F.count_if((half == of_half) & (F.col("side") == k)) for k in range(sides)])
+
+    return docs.filter("text is not null").groupBy("column_name", "text").agg(contracts(0).alias("training"), contracts(1).alias("held_out"))
+
+
+def _words(texts: DataFrame, *kept: str) -> DataFrame:
+    """One row per word of each text, with how often the text has it."""
+    words = F.filter(F.split(F.lower("text"), TOKEN), lambda w: w != "")
+    return texts.select("column_name", *kept, F.explode(words).alias("word"))
+
+
+def text_drift(
+    baseline: DataFrame, current: DataFrame, columns: Sequence[str] = ROLES.text, threshold: float = 0.55, group: Sequence[str] = ("batch_id",)
+) -> DataFrame:
+    """Per (``group``, text column): values on either side, and hold-out AUC of baseline-versus-group naive Bayes.
+
+    ``group`` names the columns of ``current`` whose values make one side each; they are few.
+    """
+    group = list(group)
+    found = current.select(*group).distinct()
+    names = sorted((tuple(r) for r in found.collect()), key=str)
+    numbered = baseline.sparkSession.createDataFrame(
+        [(*name, k) for k, name in enumerate(names, 1)], T.StructType([*found.schema, T.StructField("side", T.IntegerType())])
     )
-    # Per (column, side): one row each, bounded by columns x (batches + 1).
-    norm = totals.join(F.broadcast(vocab), "column_name").select(
-        "column_name", "side", F.log(F.col("total") + F.col("v")).alias("log_norm")
+    if not names:
+        return numbered.selectExpr(
+            *group, "'' AS column_name", "0L AS n_baseline", "0L AS n_current", "CAST(NULL AS double) AS score", "false AS drifted"
+        )
+    sides = range(len(names) + 1)
+    texts = materialize(_texts(baseline, current.join(F.broadcast(numbered), group), columns, len(sides)))
+
+    counts = _words(texts, "training").groupBy("column_name", "word").agg(*[F.sum(F.col("training")[k]).alias(f"c_{k}") for k in sides])
+    counts = materialize(counts.filter(" + ".join(f"c_{k}" for k in sides) + " > 0"))
+    totals = counts.groupBy("column_name").agg(*[F.sum(f"c_{k}").alias(f"t_{k}") for k in sides], F.count(F.lit(1)).alias("v"))
+    # What each word says for a side and against the baseline.  One row of totals per column.
+    weights = counts.join(F.broadcast(totals), "column_name").select(
+        "column_name", "word",
+        *[(F.log((F.col(f"c_{k}") + 1) / (F.col(f"t_{k}") + F.col("v"))) - F.log((F.col("c_0") + 1) / (F.col("t_0") + F.col("v")))).alias(f"w_{k}") for k in sides[1:]],
     )
-    base_norm = norm.filter(F.col("side") == BASELINE).select("column_name", F.col("log_norm").alias("log_norm_b"))
-    batch_norm = norm.filter(F.col("side") != BASELINE).select(
-        "column_name", F.col("side").alias("batch_id"), F.col("log_norm").alias("log_norm_k")
+    judged = texts.filter(F.exists("held_out", lambda n: n > 0))
+    evidence = (
+        _words(judged, "text").groupBy("column_name", "text", "word").agg(F.count(F.lit(1)).alias("times"))
+        .join(weights, ["column_name", "word"])
+        .groupBy("column_name", "text").agg(*[F.sum(F.col("times") * F.col(f"w_{k}")).alias(f"s_{k}") for k in sides[1:]])
     )
 
-    holdout = tokens.filter(F.col("half") == 1)
-    batches = current.select(F.col("batch_id").cast("int").alias("batch_id")).distinct()
-    batch_list = batches.agg(F.collect_set("batch_id")).scalar()
-    # Every hold-out document is scored for the batches it takes part in: its own
-    # batch, or every batch for a baseline document (at most max_batches).
-    doc_sides = holdout.select("doc", "side", "column_name").distinct()
-    scored_for = doc_sides.select(
-        "doc",
-        "column_name",
-        F.explode(F.when(F.col("side") == BASELINE, batch_list).otherwise(F.array(F.col("side")))).alias("batch_id"),
-        (F.col("side") != BASELINE).cast("int").alias("label"),
-    )
-    # Log-ratio of smoothed counts per (column, batch, token) seen in training; a
-    # token seen on neither side contributes nothing.  Baseline counts are laid
-    # out once per batch (at most max_batches copies).
-    base_per_batch = base_counts.select("column_name", F.explode(batch_list).alias("batch_id"), "token", "cb")
-    llr = base_per_batch.join(batch_counts, ["column_name", "batch_id", "token"], "full_outer").select(
-        "column_name",
-        "batch_id",
-        "token",
-        (F.log(F.coalesce(F.col("ck"), F.lit(0)) + 1) - F.log(F.coalesce(F.col("cb"), F.lit(0)) + 1)).alias("llr"),
+    def per_side(cells) -> Column:
+        return F.inline(F.array(*[F.struct(F.lit(k).alias("side"), *cells(k)) for k in sides[1:]]))
+
+    # Rounded so that equal evidence ranks as a tie, not as float noise.
+    scores = (
+        judged.join(evidence, ["column_name", "text"], "left")
+        .select("column_name", per_side(lambda k: [
+            F.round(F.coalesce(f"s_{k}", F.lit(0.0)), 9).alias("score"), F.col("held_out")[0].alias("neg"), F.col("held_out")[k].alias("pos"),
+        ]))
+        .groupBy("column_name", "side", "score").agg(F.sum("neg").alias("neg"), F.sum("pos").alias("pos"))
     )
-    tf = holdout.groupBy("doc", "column_name", "token").agg(F.count(F.lit(1)).alias("tf"))
-    per_token = scored_for.join(tf, ["doc", "column_name"]).join(llr, ["column_name", "batch_id", "token"], "left")
-    sums = per_token.groupBy("doc", "column_name", "batch_id", "label").agg(
-        F.sum(F.col("tf") * F.coalesce(F.col("llr"), F.lit(0.0))).alias("s"), F.sum("tf").alias("len")
+    ranked = running_sums(scores, ["column_name", "side"], "score", ["neg"])
+    wins = F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") / 2))
+    aucs = ranked.groupBy("column_name", "side").agg(F.try_divide(wins, F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))
+
+    sizes = texts.groupBy("column_name").agg(
+        *[F.sum(F.col("training")[k] + F.col("held_out")[k]).alias(f"n_{k}") for k in sides],
+        *[F.sum(F.col("training")[k]).alias(f"learned_{k}") for k in sides],
     )
-    scores = (
-        sums.join(F.broadcast(base_norm), "column_name", "left")
-        .join(F.broadcast(batch_norm), ["column_name", "batch_id"], "left")
+    sizes = sizes.select("column_name", per_side(lambda k: [
+        F.col("n_0").alias("n_baseline"), F.col(f"n_{k}").alias("n_current"), F.least("learned_0", f"learned_{k}").alias("learned"),
+    ]))
+    grid = numbered.select("*", F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    score = F.when((F.col("n_baseline") >= 2) & (F.col("n_current") >= 2) & (F.col("learned") > 0), F.col("auc"))
+    return (
+        grid.join(sizes, ["column_name", "side"], "left").join(aucs, ["column_name", "side"], "left")
         .select(
-            "batch_id",
-            "column_name",
-            "label",
-            # rounded so that equal evidence ranks as a tie, not as float noise
-            F.round(F.col("s") + F.col("len") * (F.col("log_norm_b") - F.col("log_norm_k")), 9).alias("score"),
+            *group, "column_name", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_baseline", "n_current")],
+            score.alias("score"), F.coalesce(score > threshold, F.lit(False)).alias("drifted"),
         )
     )
-    sizes = docs.groupBy("column_name").agg(F.count_if(F.col("side") == BASELINE).alias("n_b")).join(
-        docs.filter(F.col("side") != BASELINE).groupBy("column_name", F.col("side").alias("batch_id")).agg(F.count(F.lit(1)).alias("n_k")),
-        "column_name",
-    )
-    grid = batches.select("batch_id", F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
-    result = (
-        grid.join(sizes, ["batch_id", "column_name"], "left")
-        .join(auc(scores.withColumnRenamed("label", "is_non_profit"), ["batch_id", "column_name"], "score"), ["batch_id", "column_name"], "left")
-    )
-    enough = (F.coalesce(F.col("n_b"), F.lit(0)) >= 2) & (F.coalesce(F.col("n_k"), F.lit(0)) >= 2)
-    score = F.when(enough, F.col("auc"))
-    return result.select(
-        F.col("batch_id").cast("int"), "column_name", score.alias("score"), F.coalesce(score > threshold, F.lit(False)).alias("drifted")
-    )

@@ -165,6 +165,11 @@ def run_etl_gated(spark: SparkSession, source_dir: str) -> DataFrame:
     return etl_gated(raw_contracts(spark, source_dir), run_folder(spark, "etl"), publish_dir, raise_on_stop=False)
 
 
+def run_check_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How old was the newest landed row at each landing run?"""
+    return quality.check_freshness(raw_contracts(spark, source_dir), read_table(spark, source_dir, "landing_runs"))
+
+
 # --- landing -----------------------------------------------------------------
 
 

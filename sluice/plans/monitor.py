@@ -245,6 +245,19 @@ FROM counts c LEFT JOIN {_auc_sql("joined", "batch_id, model_name", "score")} a
     )
 
 
+SCORE_CALIBRATION_SQL = _with_clean(
+    """,
+scored AS (
+  SELECT DISTINCT ON (pred_id) model_name, model_version, score, is_non_profit,
+         len(list_filter([1, 2, 3, 4, 5, 6, 7, 8, 9], lambda k: score >= k / 10.0::DOUBLE)) AS bin
+  FROM prediction_log JOIN clean_contracts ON contract_no = contract_number
+  WHERE score IS NOT NULL AND NOT isnan(score)
+)
+SELECT model_name, model_version, CAST(bin AS INTEGER) AS bin, count(*) AS n, avg(score) AS mean_score,
+       avg(CASE WHEN is_non_profit = 1 THEN 1.0 ELSE 0.0 END) AS positive_share
+FROM scored GROUP BY ALL"""
+)
+
 MODEL_QUALITY_BY_BATCH_SQL = _model_quality_sql()
 
 _RUN_AUC_CTE = """
@@ -446,7 +459,20 @@ def run_amount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_drift_text(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sets_from_source(spark, source_dir)
-    return text_drift.text_drift(s.baseline, s.assigned)
+    return text_drift.text_drift(s.baseline, s.assigned).drop("n_baseline", "n_current")
+
+
+def run_drift_text_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Has the text of the contracts that each deployed model scored drifted from the baseline's?"""
+    sets, latest = quality_inputs(spark, source_dir)
+    scored = sets.assigned.join(latest.select("model_name", "contract_number"), "contract_number")
+    found = text_drift.text_drift(sets.baseline, scored, group=["batch_id", "model_name"])
+    return found.withColumnRenamed("n_current", "n_scored")
+
+
+def run_score_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Can the scores of each served model version be read as probabilities?"""
+    return predictions.score_calibration(prediction_log(spark, source_dir), clean_from_source(spark, source_dir))
 
 
 def _method_select_sql() -> str:

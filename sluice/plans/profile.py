@@ -99,3 +99,13 @@ def run_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_profile_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """All nine charts from one checkpointed copy of the clean contracts."""
     return profiling.profile_contracts(materialize(clean_from_source(spark, source_dir)))
+
+
+def run_spend_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much was awarded, paid and left open per department and year?"""
+    return profiling.spend_by_department(clean_from_source(spark, source_dir))
+
+
+def run_profile_raw_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What does each column of the landed feed hold before cleaning?"""
+    return profiling.profile_raw_columns(raw_contracts(spark, source_dir))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.contracts import KEY
@@ -178,10 +178,34 @@ def train_and_compare(baseline: DataFrame, registry: str, experiment: str = "con
     )
 
 
+def _registry(spark: SparkSession, source_dir: str) -> str:
+    return f"{storage_root(spark)}/sluice/registry/{hashlib.sha1(source_dir.encode()).hexdigest()[:12]}"
+
+
 def run_train_and_compare(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train and compare on this feed's baseline, registering into the feed's own registry."""
-    registry = f"{storage_root(spark)}/sluice/registry/{hashlib.sha1(source_dir.encode()).hexdigest()[:12]}"
-    return train_and_compare(_baseline(spark, source_dir).baseline, registry)
+    return train_and_compare(_baseline(spark, source_dir).baseline, _registry(spark, source_dir))
+
+
+def best_registered(spark: SparkSession, registry: str, metric: str = "auc") -> Row:
+    """The registered version whose run logged the highest ``metric``; ties by name, then the newest."""
+    versions = read_table(spark, registry, "model_versions").join(read_table(spark, registry, "runs").select("run_id", metric), "run_id")
+    return versions.orderBy(F.desc_nulls_last(metric), "model_name", F.desc("version")).first()
+
+
+def run_score_with_best_model(spark: SparkSession, source_dir: str, metric: str = "auc") -> DataFrame:
+    """Score the batches with the best model registered for this feed, as it was saved.
+
+    Only a feed without any registered model is trained on first.
+    """
+    registry, sets = _registry(spark, source_dir), _baseline(spark, source_dir)
+    if not table_exists(spark, registry, "model_versions"):
+        train_and_compare(sets.baseline, registry)
+    best = best_registered(spark, registry, metric)
+    scored = score_batches(PipelineModel.load(best["source_uri"]), sets.assigned)
+    return scored.select(
+        "batch_id", KEY, F.lit(best["model_name"]).alias("model_name"), F.lit(best["version"]).alias("version"), "score", "prediction"
+    )
 
 
 # ---------------------------------------------------------------------------

@@ -13,6 +13,7 @@ TABLES = (
     "tracking_runs",
     "run_metrics",
     "registered_versions",
+    "landing_runs",
 )
 
 

@@ -121,6 +121,7 @@ def test_auc_with_ties_and_labels(spark):
 SQL_CASES = [
     ("latest_predictions", monitor.run_latest_predictions, monitor.LATEST_PREDICTIONS_SQL),
     ("evaluate_auc", monitor.run_evaluate_auc, monitor.EVALUATE_AUC_SQL),
+    ("score_calibration", monitor.run_score_calibration, monitor.SCORE_CALIBRATION_SQL),
     ("model_quality_by_batch", monitor.run_model_quality_by_batch, monitor.MODEL_QUALITY_BY_BATCH_SQL),
     ("run_leaderboard", monitor.run_run_leaderboard, monitor.RUN_LEADERBOARD_SQL),
     ("select_best_model", monitor.run_select_best_model, monitor.SELECT_BEST_MODEL_SQL),

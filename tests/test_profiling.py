@@ -15,6 +15,8 @@ CASES = [
     ("contracts_by_outstanding", jobs.run_contracts_by_outstanding, profiling.CONTRACTS_BY_OUTSTANDING_SQL),
     ("contracts_over_time", jobs.run_contracts_over_time, profiling.CONTRACTS_OVER_TIME_SQL),
     ("correlation_matrix", jobs.run_correlation_matrix, profiling.CORRELATION_MATRIX_SQL),
+    ("spend_by_department", jobs.run_spend_by_department, profiling.SPEND_BY_DEPARTMENT_SQL),
+    ("profile_raw_columns", jobs.run_profile_raw_columns, profiling.PROFILE_RAW_COLUMNS_SQL),
     ("profile_contracts", jobs.run_profile_contracts, profiling.PROFILE_CONTRACTS_SQL),
 ]
 

@@ -11,7 +11,7 @@ from sluice.plans import etl
 from sluice.sources import api_pages
 from sluice.sources.tables import read_published, table_exists
 
-from tabletest import assert_same_rows
+from tabletest import assert_same_rows, data_dir
 from test_cleaning import RAW_SCHEMA, raw_row
 
 SQL_CASES = [
@@ -141,3 +141,15 @@ def test_ingest_api_pages_job_on_tables(spark, odd):
     assert out.columns == list(etl.INGEST_API_PAGES_COLUMNS)
     assert out.count() > 0
     assert out.groupBy("page_id", "record_index").count().filter("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_freshness_matches_sql(spark, scale):
+    assert_same_rows(etl.run_check_freshness(spark, data_dir(scale)), data_dir(scale), quality.CHECK_FRESHNESS_SQL)
+
+
+def test_freshness_before_any_row_has_landed(spark):
+    runs = spark.sql("SELECT 1L AS run_id, timestamp'2020-01-02 03:00' AS started_at, CAST(NULL AS timestamp) AS finished_at")
+    later = spark.sql("SELECT timestamp'2020-01-02 04:00' AS landed_at")
+    r = quality.check_freshness(later, runs).first()
+    assert r.newest_landed_at is None and r.age_hours is None and r.status == "fail"
