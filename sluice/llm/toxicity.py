@@ -24,12 +24,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.session import materialize
+
 #: Cyrillic and Greek letters and digits or signs that pass for Latin letters.
 LOOK_ALIKES = str.maketrans("авекмнорстухіјѕԁαβεικνορτυχ013457@$", "abekmhopctyxijsdabeikvoptuxoieasta" + "s")
 BETWEEN_WORDS = re.compile(r"[\W_]+")
 #: Harmless phrases that hold a word which is toxic elsewhere.
 EXCEPTIONS = ("trash can", "clown fish", "idiot proof", "lost trail")
 STEM_LENGTHS = (4, 5, 6)
+#: Steps in which a share of all rows can be picked.
+PICKS = 1 << 40
 #: Documents that score as much are rejected.
 REJECTED = 0.7
 
@@ -78,9 +82,12 @@ def score_of(x: np.ndarray, coefficients) -> np.ndarray:
 def learn_lexicon(labelled: DataFrame, max_rows: int = 10_000, max_entries: int = 5_000) -> Lexicon:
     """Learn from (text, toxic) rows: entries and weights from counts, then the score's coefficients.
 
-    ``max_rows`` bounds the rows used; the hash of the text picks them.
+    ``max_rows`` is how many rows are used at most, give or take a few in a hundred; the hash of the row picks them.
     """
-    sample = labelled.filter("text is not null and toxic in (0, 1)").orderBy(F.xxhash64("text")).limit(max_rows)
+    labelled = labelled.filter("toxic in (0, 1)")
+    share = min(1.0, max_rows / max(1, labelled.count()))
+    picked = F.pmod(F.xxhash64(*labelled.columns), F.lit(PICKS)) < round(share * PICKS)
+    sample = materialize(labelled.filter(picked & F.col("text").isNotNull()).select("text", "toxic"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = (Counter(), Counter())
