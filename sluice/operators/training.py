@@ -32,6 +32,15 @@ def classifier(name: str, seed: int = SEED):
     raise ValueError(f"unknown model {name}")
 
 
+def like(name: str, model):
+    """An unfitted learner with the settings of a fitted one."""
+    learner = classifier(name)
+    for param, value in model.extractParamMap().items():
+        if learner.hasParam(param.name):
+            learner.set(learner.getParam(param.name), value)
+    return learner
+
+
 MODEL_NAMES = ("random_forest_classifier", "logistic_regression", "gbt_classifier")
 
 

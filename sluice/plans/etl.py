@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from sluice.operators import quality
 from sluice.operators.cleaning import clean_contracts
+from sluice.operators.merging import contract_changes, merge_contracts
 from sluice.plans.inputs import clean_from_source, raw_contracts
 from sluice.session import materialize, run_folder, storage_root
 from sluice.sources.api_pages import parse_pages, quarantined, records_of, first_fetches
+from sluice.sources.json_files import parse_json_files, rows_of, unreadable_files
 from sluice.sources.tables import append_table, create_if_absent, publish_version, read_table, replace_table
 
 
@@ -200,6 +202,35 @@ def run_ingest_api_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_pages_to(pages, out, out)
 
 
+def ingest_json_files(spark: SparkSession, files: str, root: str) -> DataFrame:
+    """Read a folder of landed JSON files into the raw table under ``root``; returns that table.
+
+    Files that cannot be read go to ``json_file_quarantine`` with their name and the reason.
+    """
+    parsed = materialize(parse_json_files(spark, files))
+    append_table(unreadable_files(parsed), root, "json_file_quarantine")
+    replace_table(rows_of(parsed), root, "contract_records_json")
+    return read_table(spark, root, "contract_records_json")
+
+
+def refresh_from_api(clean: DataFrame, pages: DataFrame, work_dir: str, publish_dir: str) -> DataFrame:
+    """Merge the contracts of fetched pages into the clean table and publish the result.
+
+    Returns what changed for each fetched contract; unreadable pages are quarantined.
+    """
+    fetched = materialize(clean_contracts(ingest_pages_to(pages, work_dir, work_dir)))
+    clean = materialize(clean)
+    publish_version(merge_contracts(clean, fetched), publish_dir, "clean_contracts")
+    return contract_changes(clean, fetched)
+
+
+def run_refresh_from_api(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which contracts did the API pages add or change?"""
+    publish_dir = f"{storage_root(spark)}/sluice/published/{_source_key(source_dir)}"
+    pages = read_table(spark, source_dir, "api_pages")
+    return refresh_from_api(clean_from_source(spark, source_dir), pages, run_folder(spark, "api-refresh"), publish_dir)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the row-level checks, used by the tests.
 # ---------------------------------------------------------------------------

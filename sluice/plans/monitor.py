@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.contracts import AMOUNTS, ROLES
-from sluice.operators import drift, drift_approx, monitoring, predictions, registry, text_drift
+from sluice.operators import drift, drift_approx, monitoring, predictions, registry, served_inputs, text_drift
 from sluice.plans.inputs import clean_from_source, prediction_log
 from sluice.plans.monitoring_sets import MonitoringSets, sets_from_source
 from sluice.session import materialize, run_folder, source_folder
@@ -146,6 +146,13 @@ def run_drift_target_prediction(spark: SparkSession, source_dir: str) -> DataFra
     return target_prediction_drift(sets, latest)
 
 
+def run_monitor_served_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Did the inputs that deployed models saw drift, or differ from the contracts' own values?"""
+    sets = sets_from_source(spark, source_dir)
+    served = served_inputs.served_inputs(read_table(spark, source_dir, "prediction_inputs"), prediction_log(spark, source_dir))
+    return served_inputs.monitor_served_inputs(served, sets.clean, sets.baseline)
+
+
 # --- registry ----------------------------------------------------------------
 
 

@@ -131,6 +131,9 @@ def run_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- compare, log and register ------------------------------------------------
 
+EXPERIMENT = "contract-classification"
+#: Stage of the versions that replaced the best model after drift.
+PROMOTED = "Production"
 RUNS_SCHEMA = (
     "run_id string, experiment_name string, run_name string, status string, start_time timestamp, "
     "end_time timestamp, params map<string,string>, auc double, auc_label double, n_train bigint, n_test bigint"
@@ -145,63 +148,85 @@ def next_version(spark: SparkSession, registry: str, name: str) -> int:
     return 1 + (top or 0)
 
 
-def train_and_compare(baseline: DataFrame, registry: str, experiment: str = "contract-classification") -> DataFrame:
+def now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def auc_of(scored: DataFrame, score: str = "score") -> float | None:
+    return predictions.auc(scored.withColumn("_g", F.lit(0)), ["_g"], score).agg(F.first("auc")).first()[0]
+
+
+def log_run(
+    spark: SparkSession, registry: str, name: str, learner, start: dt.datetime, sizes: tuple[int, int],
+    auc: float | None = None, auc_label: float | None = None, run_id: str | None = None, experiment: str = EXPERIMENT,
+) -> str:
+    """Append one finished run with the learner's settings; returns its id."""
+    run_id = run_id or uuid.uuid4().hex
+    params = {p.name: str(v) for p, v in learner.extractParamMap().items() if p.name not in ("featuresCol", "labelCol")}
+    run = (run_id, experiment, name, "FINISHED", start, now(), params, auc, auc_label, *sizes)
+    append_table(spark.createDataFrame([run], RUNS_SCHEMA), registry, "runs")
+    return run_id
+
+
+def save_and_register(spark: SparkSession, registry: str, name: str, model: PipelineModel, run_id: str, stage: str = "None") -> int:
+    """Save a run's model and register it as the next version of its name."""
+    path = f"{registry}/models/{name}/{run_id}"
+    model.write().save(path)
+    version = next_version(spark, registry, name)
+    append_table(spark.createDataFrame([(name, version, run_id, now(), stage, path)], VERSIONS_SCHEMA), registry, "model_versions")
+    return version
+
+
+def train_and_compare(baseline: DataFrame, registry: str, experiment: str = EXPERIMENT) -> DataFrame:
     """Fit the three learners on one split and one set of features; log and register each."""
     spark = baseline.sparkSession
     prepared = prepare(baseline)
     test = materialize(training.ordered(prepared.test))
-    n_train, n_test = prepared.featured_train.count(), test.count()
+    sizes = prepared.featured_train.count(), test.count()
     results = []
     for name in training.MODEL_NAMES:
-        start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        run_id = uuid.uuid4().hex
+        start = now()
         model = fit_pipeline(prepared, name)
-        scored = training.score(model, test).select("score", "prediction01", F.col("is_non_profit"))
-        auc = predictions.auc(scored.withColumn("_g", F.lit(0)), ["_g"], "score").first()["auc"]
-        auc_label = predictions.auc(scored.withColumn("_g", F.lit(0)), ["_g"], "prediction01").first()["auc"]
-        version = next_version(spark, registry, name)
-        path = f"{registry}/models/{name}/{run_id}"
-        model.write().save(path)
-        learner = model.stages[-1]
-        params = {p.name: str(v) for p, v in learner.extractParamMap().items() if p.name not in ("featuresCol", "labelCol")}
-        end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        run = spark.createDataFrame(
-            [(run_id, experiment, name, "FINISHED", start, end, params, auc, auc_label, n_train, n_test)], RUNS_SCHEMA
-        )
-        append_table(run, registry, "runs")
-        append_table(
-            spark.createDataFrame([(name, version, run_id, end, "None", path)], VERSIONS_SCHEMA), registry, "model_versions"
-        )
-        results.append((name, n_train, n_test, auc, auc_label, version))
+        scored = training.score(model, test).select("score", "prediction01", "is_non_profit")
+        aucs = auc_of(scored), auc_of(scored, "prediction01")
+        run_id = log_run(spark, registry, name, model.stages[-1], start, sizes, *aucs, experiment=experiment)
+        results.append((name, *sizes, *aucs, save_and_register(spark, registry, name, model, run_id)))
     return spark.createDataFrame(
         results, "model_name string, n_train bigint, n_test bigint, auc double, auc_label double, version int"
     )
 
 
-def _registry(spark: SparkSession, source_dir: str) -> str:
+def feed_registry(spark: SparkSession, source_dir: str) -> str:
     return f"{storage_root(spark)}/sluice/registry/{hashlib.sha1(source_dir.encode()).hexdigest()[:12]}"
 
 
 def run_train_and_compare(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train and compare on this feed's baseline, registering into the feed's own registry."""
-    return train_and_compare(_baseline(spark, source_dir).baseline, _registry(spark, source_dir))
+    return train_and_compare(_baseline(spark, source_dir).baseline, feed_registry(spark, source_dir))
 
 
 def best_registered(spark: SparkSession, registry: str, metric: str = "auc") -> Row:
-    """The registered version whose run logged the highest ``metric``; ties by name, then the newest."""
-    versions = read_table(spark, registry, "model_versions").join(read_table(spark, registry, "runs").select("run_id", metric), "run_id")
-    return versions.orderBy(F.desc_nulls_last(metric), "model_name", F.desc("version")).first()
+    """The version promoted last or, without any, the one whose run logged the highest ``metric``.
 
+    Ties go by name, then to the newest version.
+    """
+    versions = read_table(spark, registry, "model_versions")
+    promoted = versions.filter(F.col("stage") == PROMOTED).orderBy(F.desc("created_at")).first()
+    runs = read_table(spark, registry, "runs").select("run_id", metric)
+    return promoted or versions.join(runs, "run_id").orderBy(F.desc_nulls_last(metric), "model_name", F.desc("version")).first()
 
-def run_score_with_best_model(spark: SparkSession, source_dir: str, metric: str = "auc") -> DataFrame:
-    """Score the batches with the best model registered for this feed, as it was saved.
 
-    Only a feed without any registered model is trained on first.
-    """
-    registry, sets = _registry(spark, source_dir), _baseline(spark, source_dir)
-    if not table_exists(spark, registry, "model_versions"):
-        train_and_compare(sets.baseline, registry)
-    best = best_registered(spark, registry, metric)
+def best_or_trained(baseline: DataFrame, registry: str, metric: str = "auc") -> Row:
+    """The best registered version; only a registry without any is filled by training first."""
+    if not table_exists(baseline.sparkSession, registry, "model_versions"):
+        train_and_compare(baseline, registry)
+    return best_registered(baseline.sparkSession, registry, metric)
+
+
+def run_score_with_best_model(spark: SparkSession, source_dir: str, metric: str = "auc") -> DataFrame:
+    """Score the batches with the best model registered for this feed, as it was saved."""
+    sets = _baseline(spark, source_dir)
+    best = best_or_trained(sets.baseline, feed_registry(spark, source_dir), metric)
     scored = score_batches(PipelineModel.load(best["source_uri"]), sets.assigned)
     return scored.select(
         "batch_id", KEY, F.lit(best["model_name"]).alias("model_name"), F.lit(best["version"]).alias("version"), "score", "prediction"

@@ -27,12 +27,14 @@ PARSED_PAGE = T.StructType(
 QUARANTINE_SCHEMA = "page_id bigint, reason string"
 
 
-def _field_text(v):
+def field_text(v) -> str | None:
+    """A JSON value as text: strings and the literal text of numbers as they are, nested values NULL."""
     if v is None or isinstance(v, (dict, list)):
         return None
     if isinstance(v, bool):
         return "true" if v else "false"
-    return v if isinstance(v, str) else str(v)
+    # An escaped half of a surrogate pair is no character and cannot be stored.
+    return v.encode("utf-8", "replace").decode("utf-8")
 
 
 def _reject(constant: str):
@@ -40,15 +42,20 @@ def _reject(constant: str):
     raise ValueError(constant)
 
 
-def _parse_body(body: str):
-    """(problem, records) of one page body; numbers keep their literal text."""
+def parse_objects(body: str) -> tuple[str | None, list[dict] | None]:
+    """(problem, objects) of one JSON text; numbers keep their literal text."""
     try:
         arr = json.loads(body, parse_float=str, parse_int=str, parse_constant=_reject)
     except (ValueError, TypeError, RecursionError):
-        return ("invalid_json", None)
+        return "invalid_json", None
     if not isinstance(arr, list) or not all(isinstance(o, dict) for o in arr):
-        return ("not_array_of_objects", None)
-    return (None, [{c: _field_text(o.get(c)) for c in RAW_COLUMNS} for o in arr])
+        return "not_array_of_objects", None
+    return None, arr
+
+
+def _parse_body(body: str) -> tuple[str | None, list | None]:
+    problem, objects = parse_objects(body)
+    return problem, None if problem else [{c: field_text(o.get(c)) for c in RAW_COLUMNS} for o in objects]
 
 
 @F.pandas_udf(PARSED_PAGE)

@@ -97,7 +97,7 @@ def test_batches_are_scored_with_the_best_registered_model(spark, sf0001):
     assert first.count() == sets_from_source(spark, sf0001).assigned.count() > 0
     assert first.exceptAll(again).count() == 0
     used = first.select("model_name", "version").distinct().collect()
-    registry = train._registry(spark, sf0001)
+    registry = train.feed_registry(spark, sf0001)
     runs = spark.read.parquet(f"{registry}/runs.parquet").join(spark.read.parquet(f"{registry}/model_versions.parquet"), "run_id")
     top = runs.agg(F.max("auc")).first()[0]
     assert len(used) == 1 and runs.filter((F.col("auc") == top) & (F.col("model_name") == used[0].model_name) & (F.col("version") == used[0].version)).count() == 1
