@@ -4,6 +4,9 @@ Each word is tokenized on its own, by a piece vocabulary that falls back to byte
 a byte-level one.  Ordinary text of a language lies in narrow bands of these measures;
 symbol noise, shouting and foreign scripts do not.  The bands come from the corpus: per
 language, the median and a margin of its spread, so they hold for any language in it.
+Junk pulls a measure to one side, so the spread is taken from the quieter side of the
+median: a source of junk widens no band while most texts of its language are ordinary.
+Symbols per word have a band as well, as tokenizers take some runs of symbols like words.
 
 Null texts have no words, and texts under ``MIN_WORDS`` words or with too many repeated
 windows fail before any band applies.  A null language is a language of its own.
@@ -26,10 +29,12 @@ from sluice.session import materialize
 
 MIN_WORDS = 50
 #: A measure is out of its band beyond this many times the spread of the language, or this share of its median.
-SPREADS, LEAST_MARGIN = 6.0, 0.08
+SPREADS, LEAST_MARGIN = 4.0, 0.04
 #: Measures of short texts vary more: this share over the root of the number of words is added.
-SHORT_MARGIN = 0.6
+SHORT_MARGIN = 0.3
 MEASURES = ("chars_per_token", "byte_bpe_chars_per_token", "token_entropy")
+#: Measures with an upper end only, and their least margins.
+SHARES = {"byte_share": 0.05, "symbols_per_word": 0.1}
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -97,14 +102,17 @@ def base_failed() -> Column:
 def judge(docs: DataFrame, pieces_path: str, ranks_path: str) -> DataFrame:
     """The measures of every document (doc_id, lang, text), base_failed and kept."""
     measured = materialize(with_measures(docs.select("doc_id", "lang", "text"), pieces_path, ranks_path).drop("text").withColumn("base_failed", base_failed()))
-    middles = measured.filter("not base_failed").groupBy("lang").agg(*(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"_{m}") for m in MEASURES), F.percentile_approx("byte_share", [0.25, 0.5, 0.75], 1000).alias("_byte_share"))
+    measured = measured.withColumn("symbols_per_word", F.col("n_symbols") / F.greatest("n_words", F.lit(1)))
+    middles = measured.filter("not base_failed").groupBy("lang").agg(*(F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"_{m}") for m in (*MEASURES, *SHARES)))
     judged = measured.join(middles.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")), "left")
 
     def margin(m: str, least: Column) -> Column:
         q = F.col(f"_{m}")
-        return F.greatest(SPREADS * (q[2] - q[0]) / 1.35, least)
+        return F.greatest(SPREADS * F.least(q[2] - q[1], q[1] - q[0]) / 0.675, least)
 
-    inside = F.col("byte_share") <= F.col("_byte_share")[1] + margin("byte_share", F.lit(0.05))
+    inside = F.lit(True)
+    for m, least in SHARES.items():
+        inside &= F.col(m) <= F.col(f"_{m}")[1] + margin(m, F.lit(least))
     share = LEAST_MARGIN + SHORT_MARGIN / F.sqrt(F.greatest("n_words", F.lit(1)))
     for m in MEASURES:
         low = F.col(m) < F.col(f"_{m}")[1] - margin(m, share * F.col(f"_{m}")[1])
