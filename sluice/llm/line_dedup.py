@@ -1,57 +1,222 @@
-"""Repeated passages: keeps the first occurrence of each line in the corpus, removes the rest.
+"""Repeated passages: keeps the first occurrence in the corpus, removes the rest.
 
-Lines are compared in lower case with white space squeezed, by two 64-bit hashes.
-Lines under ``min_words`` words are never removed: headings and set phrases repeat
-without being copies.  The first occurrence is the one with the smallest doc_id, then
-the smallest place.  Rows equal in doc_id and text count as one and are treated alike.
-A null text stays null; null ids rank last.
+A passage is a whole line that is not blank, or any ``RUN`` words in a row, wherever
+they stand in their lines.  Both are compared in lower case, whatever the white space,
+by two 64-bit hashes.  In scripts without spaces each character counts as a word.
+
+Every run of words has an anchor: the least hash of its shorter runs.  Equal runs have
+equal anchors, so only runs whose anchor occurs again are compared one by one, and none
+that goes with its lines anyway.
+
+The first occurrence is the one with the smallest doc_id, then the smallest place.  Rows
+equal in doc_id and text count as one and are treated alike.  A null text stays null;
+null ids rank last.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.bpe import REMEMBERED_PIECES
 from sluice.session import materialize
 
 NULLS_LAST = (1 << 63) - 1
+#: Words of a run that counts as a passage, and of the shorter runs that anchor it.
+RUN, SHORT_RUN = 50, 25
+#: Thai to Tibetan, Burmese, Khmer, and Chinese and Japanese with their punctuation.
+UNSPACED = "฀-࿿က-႟ក-៿⺀-ㄯㆠ-꓏豈-﫿＀-ﾟ\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\s{UNSPACED}]+|(?!\s)[{UNSPACED}]")
+ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Rows that a task hands over at a time.
+ROWS = 200_000
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
-    """``docs`` with ``text`` without repeats, and ``removed``: (start, end) of each line taken out.
+class WordHashes(dict):
+    """The hash of each word, remembered."""
 
-    Offsets are characters of the original text, whose length is ``original_chars``.
+    def __missing__(self, word: str) -> int:
+        self[word] = found = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        return found
+
+    def of(self, text: str) -> np.ndarray:
+        if len(self) > REMEMBERED_PIECES:
+            self.clear()
+        words = text.lower().split() if text.isascii() else [w.lower() for w in WORD.findall(text)]
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def over_runs(x: np.ndarray, n: int, both: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``both`` folded over every ``n`` neighbours, from runs twice as long each time."""
+    size = 1
+    while size < n:
+        step = min(size, n - size)
+        x = both(x[:-step], x[step:])
+        size += step
+    return x
+
+
+def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    out = (a ^ (a >> np.uint64(31))) * ODD + b
+    return (out ^ (out >> np.uint64(29))) * ODD
+
+
+def in_parts(found: Iterator[tuple[int, int, dict[str, np.ndarray]]]) -> Iterator[pd.DataFrame]:
+    """One row for each value of each document's arrays."""
+    parts, rows = [], 0
+    for doc, text_hash, columns in found:
+        parts.append(pd.DataFrame({"_doc": doc, "_hash": text_hash, **columns}))
+        rows += len(parts[-1])
+        if rows > ROWS:
+            yield pd.concat(parts)
+            parts, rows = [], 0
+    if parts:
+        yield pd.concat(parts)
+
+
+def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The anchors of each text; one that it has in several places stands twice."""
+    hashes = WordHashes()
+
+    def find() -> Iterator[tuple[int, int, dict[str, np.ndarray]]]:
+        for batch in batches:
+            for doc, text_hash, text in zip(batch["_doc"], batch["_hash"], batch["text"], strict=True):
+                short = over_runs(hashes.of(text), SHORT_RUN, mixed)
+                least = np.unique(over_runs(short, RUN - SHORT_RUN + 1, np.minimum))
+                if len(least):
+                    found, times = np.unique(short[np.isin(short, least)], return_counts=True)
+                    yield doc, text_hash, {"anchor": np.repeat(found, np.minimum(times, 2)).view(np.int64)}
+
+    return in_parts(find())
+
+
+def in_lines(text: str, lines: set[int]) -> np.ndarray:
+    """For each word, whether it stands in one of these lines."""
+    parts = text.split("\n")
+    return np.repeat([k in lines for k in range(len(parts))], [len(WORD.findall(p)) for p in parts])
+
+
+def anchored_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Place and hashes of each run of words whose anchor is among ``anchors`` and that is not all in ``_lines``."""
+    hashes = WordHashes()
+
+    def find() -> Iterator[tuple[int, int, dict[str, np.ndarray]]]:
+        for batch in batches:
+            for doc, text_hash, text, wanted, lines in zip(batch["_doc"], batch["_hash"], batch["text"], batch["anchors"], batch["_lines"], strict=True):
+                words = hashes.of(text)
+                least = over_runs(over_runs(words, SHORT_RUN, mixed), RUN - SHORT_RUN + 1, np.minimum)
+                some = np.isin(least.view(np.int64), wanted)
+                if lines is not None:
+                    some &= ~over_runs(in_lines(text, set(lines)), RUN, np.logical_and)
+                at = np.flatnonzero(some)
+                a, b = (over_runs(x, RUN, mixed)[at].view(np.int64) for x in (words, words * ODD + np.uint64(1)))
+                yield doc, text_hash, {"place": at.astype(np.int32), "a": a, "b": b}
+
+    return in_parts(find())
+
+
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
+def cut(text: str, lines: np.ndarray | None, runs: np.ndarray | None) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` without the lines and runs of words of these numbers, and the characters they took.
+
+    Where white space stands on both sides of a cut, one of the two goes as well.
     """
-    keyed = docs.withColumn("_doc", F.coalesce("doc_id", F.lit(NULLS_LAST))).withColumn("_hash", F.xxhash64("text"))
+    spans, at, wanted = [], 0, set(() if lines is None else lines)
+    for k, line in enumerate(text.split("\n") if wanted else ()):
+        if k in wanted:
+            spans.append((at, at + len(line)))
+        at += len(line) + 1
+    if runs is not None:
+        words = [m.span() for m in WORD.finditer(text)]
+        spans += [(words[start][0], words[end - 1][1]) for start, end in merged([(r["start"], r["end"]) for r in runs])]
+    spans, kept, at = merged(spans), [], 0
+    for start, end in spans:
+        after = end
+        if text[end : end + 1].isspace() and (start == at or text[start - 1].isspace()):
+            if start > at and text[end] == "\n" != text[start - 1]:
+                start -= 1
+            else:
+                after += 1
+        kept.append(text[at:start])
+        at = after
+    out = "".join([*kept, text[at:]])
+    return (out[:-1] if spans[-1][1] == len(text) and out[-1:].isspace() else out), spans
+
+
+def repeated(found: DataFrame) -> DataFrame:
+    """The rows of ``found`` (_doc, _hash, place, a, b) that are not the first with their hashes, with the first."""
+    here = F.struct("_doc", "_hash", "place")
+    first = found.groupBy("a", "b").agg(F.min(here).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return found.join(first, ["a", "b"]).filter(here != F.col("first"))
+
+
+def repeated_lines(keyed: DataFrame, min_words: int) -> DataFrame:
+    """_doc, _hash and the places of the lines that an earlier place has."""
     plain = F.trim(F.lower(F.regexp_replace("line", r"\s+", " ")))
-    lines = materialize(
+    lines = (
         keyed.select("_doc", "_hash", F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .withColumn("line", plain)
-        .filter(F.size(F.split("line", " ")) >= min_words)
+        .filter((F.col("line") != "") & (F.size(F.split("line", " ")) >= min_words))
         .select("_doc", "_hash", "place", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
     )
-    here = F.struct("_doc", "_hash", "place")
-    first = lines.groupBy("a", "b").agg(F.min(here).alias("first"), F.max(here).alias("last")).filter("first != last").drop("last")
-    repeats = (
-        lines.join(first, ["a", "b"]).filter(here != F.col("first"))
-        .groupBy("_doc", "_hash").agg(F.array_sort(F.collect_set("place")).alias("_places"))
-    )
-    parts = F.split("text", "\n")
-    # The start of each line: the lengths of those before it, with a line end each.
-    starts = F.aggregate(
-        "_parts", F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all")),
-        lambda s, p: F.struct((s["at"] + F.length(p) + 1).alias("at"), F.concat(s["all"], F.array(s["at"])).alias("all")),
-        lambda s: s["all"],
-    )
-    some = F.col("_places").isNotNull()
-    kept = F.filter(F.transform("_parts", lambda p, i: F.when(~F.array_contains("_places", i), p)), lambda p: p.isNotNull())
-    spans = F.transform("_places", lambda i: F.struct(F.get("_starts", i).alias("start"), (F.get("_starts", i) + F.length(F.get("_parts", i))).alias("end")))
+    return materialize(repeated(materialize(lines)).groupBy("_doc", "_hash").agg(F.collect_set("place").alias("_lines")))
+
+
+def repeated_runs(keyed: DataFrame, lines: DataFrame) -> DataFrame:
+    """_doc, _hash and the words (start, end) of the runs that an earlier place has."""
+    texts = keyed.select("_doc", "_hash", "text").filter("text is not null")
+    found = materialize(texts.mapInPandas(anchors, "_doc long, _hash long, anchor long"))
+    again = found.groupBy("anchor").count().filter("count > 1").select("anchor")
+    wanted = found.join(again, "anchor").groupBy("_doc", "_hash").agg(F.collect_set("anchor").alias("anchors")).join(lines, ["_doc", "_hash"], "left")
+    runs = materialize(texts.join(wanted, ["_doc", "_hash"]).mapInPandas(anchored_runs, "_doc long, _hash long, place int, a long, b long"))
+    # A run that overlaps its first occurrence leaves that one whole.
+    same = (F.col("first._doc") == F.col("_doc")) & (F.col("first._hash") == F.col("_hash"))
+    start = F.when(same, F.greatest("place", F.col("first.place") + RUN)).otherwise(F.col("place"))
+    return repeated(runs).select("_doc", "_hash", F.struct(start.alias("start"), (F.col("place") + RUN).alias("end")).alias("run")).groupBy("_doc", "_hash").agg(F.collect_set("run").alias("_runs"))
+
+
+def remove_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
+    """``docs`` with ``text`` without repeats, and ``removed``: (start, end) of each passage taken out.
+
+    Offsets are characters of the original text, whose length is ``original_chars``.
+    Lines under ``min_words`` words stay, unless they are part of a longer passage.
+    """
+    keyed = docs.withColumn("_doc", F.coalesce("doc_id", F.lit(NULLS_LAST))).withColumn("_hash", F.xxhash64("text"))
+    lines = repeated_lines(keyed, min_words)
+    repeats = lines.join(repeated_runs(keyed, lines), ["_doc", "_hash"], "full")
+
+    @F.pandas_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
+    def without(texts: pd.Series, lines: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, places, words in zip(texts, lines, runs, strict=True):
+            if text is None:
+                rows.append((None, None))
+                continue
+            left, spans = cut(text, places, words)
+            rows.append((left, [{"start": a, "end": b} for a, b in spans]))
+        return pd.DataFrame(rows, columns=["text", "removed"])
+
+    some = F.col("_lines").isNotNull() | F.col("_runs").isNotNull()
     return (
         keyed.join(repeats, ["_doc", "_hash"], "left")
-        .withColumn("_parts", F.when(some, parts))
-        .withColumn("_starts", F.when(some, starts))
+        .withColumn("_cut", without(F.when(some, F.col("text")), "_lines", "_runs"))
         .withColumn("original_chars", F.length("text"))
-        .withColumn("removed", F.coalesce(F.when(some, spans), F.array().cast("array<struct<start:int,end:int>>")))
-        .withColumn("text", F.when(some, F.array_join(kept, "\n")).otherwise(F.col("text")))
-        .drop("_doc", "_hash", "_places", "_parts", "_starts")
+        .withColumn("removed", F.coalesce("_cut.removed", F.array().cast("array<struct<start:int,end:int>>")))
+        .withColumn("text", F.when(some, F.col("_cut.text")).otherwise(F.col("text")))
+        .drop("_doc", "_hash", "_lines", "_runs", "_cut")
     )
