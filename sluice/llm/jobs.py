@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import bpe, context_mixing, fertility, license_scan, line_dedup, packing, pseudonyms, search, simhash, toxicity
+from sluice.llm import bpe, context_mixing, fertility, jaccard_join, license_scan, line_dedup, packing, pseudonyms, search, simhash, toxicity
 from sluice.sources.tables import read_table
 
 
@@ -91,3 +91,8 @@ def search_similar(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches in the corpus for every hundredth document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return search.top_k(docs.filter("doc_id % 100 = 0"), docs)
+
+
+def join_similar(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents share four fifths of their five-word runs, directly or over others?"""
+    return jaccard_join.similar_texts(read_table(spark, folder, "documents"))
