@@ -122,14 +122,15 @@ def size_block(size: F.Column, share: int) -> F.Column:
     return F.floor(F.log(size.cast("double")) / F.log(F.lit(100 / share)) + 1e-9)
 
 
-def meetings(sets: DataFrame, share: int) -> DataFrame:
+def meetings(marked: DataFrame, share: int) -> DataFrame:
     """(leader, doc_id, n_shingles): every two similar sets meet at one leader at least."""
-    entries = sets.select("doc_id", "n_shingles", F.posexplode("rare").alias("place", "run"))
+    entries = marked.select("doc_id", F.posexplode("rare").alias("place", "run"), "n_shingles")
     shared_runs = entries.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run")
     own = size_block(F.col("n_shingles"), share)
     # The largest set that can match from this position on.
     reach = size_block(F.floor((F.col("n_shingles") - F.col("place")) * 100 / share), share)
-    lists = materialize(entries.join(shared_runs, "run").select("run", "doc_id", "n_shingles", F.explode(F.sequence(own, F.greatest(own, F.least(own + 1, reach)))).alias("block")))
+    blocks = F.explode(F.sequence(own, F.greatest(own, F.least(own + 1, reach)))).alias("block")
+    lists = materialize(entries.join(shared_runs, "run").select("run", "doc_id", "n_shingles", blocks))
     leaders = lists.groupBy("run", "block").agg(F.min(F.struct("n_shingles", "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("n")).filter("n > 1")
     return lists.join(leaders, ["run", "block"]).select("leader", "doc_id", "n_shingles").distinct()
 
@@ -183,9 +184,9 @@ def similar(sets: list[np.ndarray], share: int) -> Iterator[tuple[int, int]]:
                     yield one, other
 
 
-def near_links(docs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
-    """Links (a, b) between the digests of sets that keep all similar ones connected."""
-    met = materialize(meetings(sets, share))
+def near_links(docs: DataFrame, marked: DataFrame, firsts: DataFrame, share: int) -> DataFrame:
+    """Links (a, b) between the digests of sets that keep all similar ones connected; equal sets take part once."""
+    met = materialize(meetings(marked, share).join(firsts.select("doc_id").distinct(), "doc_id", "left_semi"))
     sizes = met.groupBy("leader").agg(F.sum("n_shingles").alias("runs"))
     blocks = F.when(F.col("runs") <= MOST_RUNS, 1).otherwise(F.ceil(F.col("runs") * 2 / MOST_RUNS))
     mine = F.pmod(F.xxhash64("doc_id"), "blocks")
@@ -228,12 +229,10 @@ def similar_texts(docs: DataFrame, share: int = 80) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     marked = materialize(with_signatures(docs, share))
-    sets = marked.filter("doc_id is not null and digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("rare").alias("rare"), F.count("*").alias("copies")
-    )
-    linked = components(near_links(docs, sets, share)).withColumnRenamed("node", "digest")
-    firsts = sets.select("digest", "doc_id", "copies").join(linked, "digest", "left").filter("copies > 1 or component is not null")
-    firsts = firsts.withColumn("component", F.coalesce("component", "digest"))
-    names = firsts.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = firsts.join(names, "component").select("digest", "component_id")
-    return marked.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = marked.filter("doc_id is not null and digest is not null").select("doc_id", "n_shingles", "digest", "rare")
+    firsts = named.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    linked = components(near_links(docs, named, firsts, share)).withColumnRenamed("node", "digest")
+    groups = firsts.join(linked, "digest", "left").filter("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "digest"))
+    names = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    found = groups.join(names, "component").select("digest", "component_id")
+    return marked.select("doc_id", "n_shingles", "digest").join(found, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
