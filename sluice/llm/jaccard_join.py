@@ -1,11 +1,11 @@
 """Exact links between texts that share most of their five-word runs.
 
 Texts with equal sets of runs are taken once.  Of each set, a fifth of its runs, the rarest
-first, goes into an index: two sets that are similar enough share one of these.  An index
-list is cut into blocks by the sizes of its sets, and an entry reaches the next block only
-if enough of its set is left behind its position, so that blocks that cannot match are
+first, goes into an index: two sets that are similar enough share one of these.  A long
+index list is cut into blocks by the sizes of its sets, and an entry reaches the next block
+only if enough of its set is left behind its position, so that blocks that cannot match are
 skipped.  The smallest set of a block leads it, and all sets that meet the same leader are
-compared in one place.
+compared in one place.  In short lists, pairs that share too few rare runs are left out.
 
 There, the overlaps of one set with all others are counted once.  For each set that is
 highly similar to it they are not counted again, but derived: only runs that one of the
@@ -33,6 +33,8 @@ RUN = 5
 BUCKETS = 2**16
 #: Runs of all sets that are compared in one task; larger gatherings are cut into blocks of half as many.
 MOST_RUNS = 2_000_000
+#: Sets in an index list up to which they are paired off; longer lists go by blocks and leaders.
+SHORT = 4
 
 SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 LOWER = np.arange(256, dtype=np.uint64) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint64) + np.uint64(1)
@@ -122,17 +124,42 @@ def size_block(size: F.Column, share: int) -> F.Column:
     return F.floor(F.log(size.cast("double")) / F.log(F.lit(100 / share)) + 1e-9)
 
 
-def meetings(marked: DataFrame, share: int) -> DataFrame:
-    """(leader, doc_id, n_shingles): every two similar sets meet at one leader at least."""
-    entries = marked.select("doc_id", F.posexplode("rare").alias("place", "run"), "n_shingles")
-    shared_runs = entries.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run")
+def close_pairs(lists: DataFrame, share: int) -> DataFrame:
+    """(leader, doc_id, n_shingles) of the pairs in short lists that share enough rare runs.
+
+    Runs that both have are among the rare ones of both, or else behind all rare ones of
+    one of them.  So a pair needs a number of common rare runs.  Its runs in long lists
+    are not compared here; they all count as common.
+    """
+    in_long = lists.filter(F.col("n") > SHORT).groupBy("doc_id").agg(F.count("*").alias("long"))
+    members = lists.filter(F.col("n") <= SHORT).groupBy("run").agg(F.sort_array(F.collect_list(F.struct("n_shingles", "doc_id"))).alias("m"))
+    pairs = members.select(F.posexplode("m").alias("k", "x"), "m").select("x", F.explode(F.expr("slice(m, k + 2, size(m))")).alias("y"))
+    pairs = pairs.filter(100 * F.col("x.n_shingles") >= share * F.col("y.n_shingles")).groupBy("x", "y").agg(F.count("*").alias("common"))
+    for side in ("x", "y"):
+        pairs = pairs.join(in_long.select(F.col("doc_id").alias(f"{side}_id"), F.col("long").alias(f"{side}_long")), F.col(f"{side}.doc_id") == F.col(f"{side}_id"), "left")
+    small, large = F.col("x.n_shingles"), F.col("y.n_shingles")
+    needed = F.ceil(share * (small + large) / (100 + share)) - F.ceil(share * large / 100) + 1
+    most = F.col("common") + F.least(F.coalesce("x_long", F.lit(0)), F.coalesce("y_long", F.lit(0)))
+    return pairs.filter(most >= needed).select(F.col("x.doc_id").alias("leader"), F.explode(F.array("x", "y")).alias("s")).select("leader", "s.doc_id", "s.n_shingles")
+
+
+def led_by_smallest(lists: DataFrame, share: int) -> DataFrame:
+    """(leader, doc_id, n_shingles) of the long lists, block by block."""
     own = size_block(F.col("n_shingles"), share)
     # The largest set that can match from this position on.
     reach = size_block(F.floor((F.col("n_shingles") - F.col("place")) * 100 / share), share)
     blocks = F.explode(F.sequence(own, F.greatest(own, F.least(own + 1, reach)))).alias("block")
-    lists = materialize(entries.join(shared_runs, "run").select("run", "doc_id", "n_shingles", blocks))
-    leaders = lists.groupBy("run", "block").agg(F.min(F.struct("n_shingles", "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    return lists.join(leaders, ["run", "block"]).select("leader", "doc_id", "n_shingles").distinct()
+    entries = lists.filter(F.col("n") > SHORT).select("run", "doc_id", "n_shingles", blocks)
+    leaders = entries.groupBy("run", "block").agg(F.min(F.struct("n_shingles", "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("n")).filter("n > 1")
+    return entries.join(leaders, ["run", "block"]).select("leader", "doc_id", "n_shingles")
+
+
+def meetings(marked: DataFrame, share: int) -> DataFrame:
+    """(leader, doc_id, n_shingles): every two similar sets meet at one leader at least."""
+    entries = marked.select("doc_id", F.posexplode("rare").alias("place", "run"), "n_shingles")
+    shared_runs = entries.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1")
+    lists = materialize(entries.join(shared_runs, "run"))
+    return close_pairs(lists, share).union(led_by_smallest(lists, share)).distinct()
 
 
 def similar(sets: list[np.ndarray], share: int) -> Iterator[tuple[int, int]]:
