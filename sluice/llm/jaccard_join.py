@@ -140,7 +140,7 @@ def close_pairs(lists: DataFrame, share: int) -> DataFrame:
     small, large = F.col("x.n_shingles"), F.col("y.n_shingles")
     needed = F.ceil(share * (small + large) / (100 + share)) - F.ceil(share * large / 100) + 1
     most = F.col("common") + F.least(F.coalesce("x_long", F.lit(0)), F.coalesce("y_long", F.lit(0)))
-    return pairs.filter(most >= needed).select(F.col("x.doc_id").alias("leader"), F.explode(F.array("x", "y")).alias("s")).select("leader", "s.doc_id", "s.n_shingles")
+    return pairs.filter(most >= needed).select(F.col("x").alias("leader"), F.explode(F.array("x", "y")).alias("s")).select("leader", "s.doc_id", "s.n_shingles")
 
 
 def led_by_smallest(lists: DataFrame, share: int) -> DataFrame:
@@ -150,7 +150,7 @@ def led_by_smallest(lists: DataFrame, share: int) -> DataFrame:
     reach = size_block(F.floor((F.col("n_shingles") - F.col("place")) * 100 / share), share)
     blocks = F.explode(F.sequence(own, F.greatest(own, F.least(own + 1, reach)))).alias("block")
     entries = lists.filter(F.col("n") > SHORT).select("run", "doc_id", "n_shingles", blocks)
-    leaders = entries.groupBy("run", "block").agg(F.min(F.struct("n_shingles", "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("n")).filter("n > 1")
+    leaders = entries.groupBy("run", "block").agg(F.min(F.struct("n_shingles", "doc_id")).alias("leader"), F.count("*").alias("n")).filter("n > 1")
     return entries.join(leaders, ["run", "block"]).select("leader", "doc_id", "n_shingles")
 
 
@@ -159,7 +159,10 @@ def meetings(marked: DataFrame, share: int) -> DataFrame:
     entries = marked.select("doc_id", F.posexplode("rare").alias("place", "run"), "n_shingles")
     shared_runs = entries.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1")
     lists = materialize(entries.join(shared_runs, "run"))
-    return close_pairs(lists, share).union(led_by_smallest(lists, share)).distinct()
+    met = materialize(close_pairs(lists, share).union(led_by_smallest(lists, share)).distinct())
+    # Copies of one text differ in their leaders.  A leader who has a smaller one passes all its sets on to that.
+    smaller = met.groupBy("doc_id").agg(F.min("leader").alias("smaller")).withColumnRenamed("doc_id", "id")
+    return met.join(smaller, F.col("leader.doc_id") == F.col("id")).select(F.col("smaller.doc_id").alias("leader"), "doc_id", "n_shingles").distinct()
 
 
 def similar(sets: list[np.ndarray], share: int) -> Iterator[tuple[int, int]]:
