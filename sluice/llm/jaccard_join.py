@@ -217,7 +217,7 @@ def similar(sets: list[np.ndarray], share: int) -> Iterator[tuple[int, int]]:
 def near_links(docs: DataFrame, marked: DataFrame, firsts: DataFrame, share: int) -> DataFrame:
     """Links (a, b) between the digests of sets that keep all similar ones connected; equal sets take part once."""
     met = materialize(meetings(marked, share).join(firsts.select("doc_id").distinct(), "doc_id", "left_semi"))
-    sizes = met.groupBy("leader").agg(F.sum("n_shingles").alias("runs"))
+    sizes = met.groupBy("leader").agg(F.sum("n_shingles").alias("runs"), F.count("*").alias("sets")).filter("sets > 1")
     blocks = F.when(F.col("runs") <= MOST_RUNS, 1).otherwise(F.ceil(F.col("runs") * 2 / MOST_RUNS))
     mine = F.pmod(F.xxhash64("doc_id"), "blocks")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
