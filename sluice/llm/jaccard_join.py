@@ -260,7 +260,7 @@ def similar_texts(docs: DataFrame, share: int = 80) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     marked = materialize(with_signatures(docs, share))
     named = marked.filter("doc_id is not null and digest is not null").select("doc_id", "n_shingles", "digest", "rare")
-    firsts = named.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    firsts = marked.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     linked = components(near_links(docs, named, firsts, share)).withColumnRenamed("node", "digest")
     groups = firsts.join(linked, "digest", "left").filter("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "digest"))
     names = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -182,16 +182,15 @@ def repair(turns: DataFrame) -> DataFrame:
     columns are ignored; an empty table gives no rows.
     """
     filled = turns.select("conv_id", "turn", F.coalesce("role", F.lit(" ")).alias("role"), F.coalesce("text", F.lit(" ")).alias("text"))
-    whole = filled.groupBy("conv_id").agg(
-        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).cast("long").alias("gaps"),
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("rows"),
-    )
+    whole = filled.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("rows"))
+    numbers = F.array_compact(F.array_distinct("rows.turn"))
+    gaps = F.coalesce(F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(numbers), F.lit(0)).cast("long")
 
     @F.pandas_udf(REPAIRED)
     def repaired(roles: pd.Series, texts: pd.Series) -> pd.DataFrame:
         found = [repair_one(list(r), list(t)) for r, t in zip(roles, texts, strict=True)]
         return pd.DataFrame(found, columns=[c.split()[0] for c in REPAIRED.split(", ")])
 
-    done = whole.select("conv_id", "gaps", repaired(F.col("rows.role"), F.col("rows.text")).alias("r")).select("conv_id", "gaps", "r.*")
+    done = whole.select("conv_id", gaps.alias("gaps"), repaired(F.col("rows.role"), F.col("rows.text")).alias("r")).select("conv_id", "gaps", "r.*")
     turns_of = F.arrays_zip(F.col("roles").alias("role"), F.col("texts").alias("text"))
     return done.withColumn("repaired", turns_of).drop("roles", "texts")
