@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sluice.contracts import KEY, NUMERIC_COLUMNS, RAW_COLUMNS
 from sluice.operators.cleaning import CLEAN_CONTRACTS_CTE
+from sluice.operators.comoments import comoments
 
 
 def top_values(df: DataFrame, column: str, k: int = 10) -> DataFrame:
@@ -93,44 +94,22 @@ def profile_raw_columns(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) ->
     )
 
 
-def _pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
-    return [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-
-
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, group: Sequence[str] = ()) -> DataFrame:
     """Pearson correlation of every ordered pair of columns (diagonal included).
 
-    Each row is unpivoted into one (col_a, col_b, x, y) struct per unordered pair
-    and grouped by pair with Spark's numerically stable ``regr_*`` co-moment
-    aggregates, which skip rows where either value is NULL.  The grouping has a
-    fixed number of keys (pairs, times ``group`` keys such as a batch id), so it
-    is combined map-side.  A pair is
-    NULL for fewer than two rows or a constant column, the diagonal is exactly 1,
-    the matrix is mirrored across it and clamped to [-1, 1].
+    Computed from the co-moments of all pairs, which take one pass and one small matrix
+    per partition.  Missing values are left out pair by pair.  A pair is NULL for fewer
+    than two rows or a constant column, the diagonal is exactly 1, and the matrix is
+    symmetric and within [-1, 1].
     """
-    columns = list(columns)
-    cells = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in [(c, c) for c in columns] + _pairs(columns)
-    ]
-    moments = (
-        df.select(*group, F.inline(F.array(*cells)))
-        .groupBy(*group, "col_a", "col_b")
-        .agg(
-            F.regr_sxy("y", "x").alias("sxy"),
-            F.regr_sxx("y", "x").alias("sxx"),
-            F.regr_syy("y", "x").alias("syy"),
-        )
-    )
-    den = F.col("sxx") * F.col("syy")
-    r = F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("sxx") > 0, F.lit(1.0))).when(
-        den > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.col("sxy"), F.sqrt(den))))
-    )
-    # Both orientations from the one small aggregate (the diagonal once).
-    cell = F.struct(F.col("col_a").alias("col_a"), F.col("col_b").alias("col_b"), r.cast("double").alias("corr"))
-    flipped = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), r.cast("double").alias("corr"))
-    both = F.when(F.col("col_a") == F.col("col_b"), F.array(cell)).otherwise(F.array(cell, flipped))
-    return moments.select(*group, F.inline(both))
+    def constant(side: str) -> Column:
+        """No spread but what rounding leaves of equal values."""
+        return F.coalesce(F.col(f"s{side}{side}") <= F.col("n") * F.pow(1e-13 * F.col(f"mean_{side}"), F.lit(2)), F.lit(True))
+
+    spread = F.sqrt("saa") * F.sqrt("sbb")
+    r = F.when(constant("a") | constant("b"), None).when(F.col("col_a") == F.col("col_b"), 1.0)
+    r = r.otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide("sab", spread))))
+    return comoments(df, columns, group).select(*group, "col_a", "col_b", r.cast("double").alias("corr"))
 
 
 def preview_rows(df: DataFrame, n: int = 5, key: str = KEY) -> DataFrame:

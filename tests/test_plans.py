@@ -1,4 +1,4 @@
-"""Plan shape: no Python on data rows, no single-task exchange over data, pushed scan filters."""
+"""Plan shape: no Python functions on data rows (only correlations read whole batches), no single-task exchange over data, pushed scan filters."""
 
 import pytest
 
