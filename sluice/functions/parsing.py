@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # very end so a trailing newline does not slip through.
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A calendar date yyyy-mm-dd, optionally followed by 'T' and a time of day.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?\z"
 # The written form of a date the staging regex check expects.
 ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 

@@ -248,7 +248,7 @@ def quarantine_rejects(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 _DECIMAL = r"'-?[0-9]+(\.[0-9]+)?'"
-_DATE = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?'"
+_DATE = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?'"
 
 
 def _sql_amount(c: str) -> str:

@@ -224,6 +224,8 @@ def drift_statistics(
     group = list(group)
     # One count column per batch: as many as there are windows, which are few.
     batches = sorted(r[0] for r in current.select(F.col("batch_id").cast("int")).distinct().collect() if r[0] is not None)
+    # Without any batch, a side that no row belongs to stands in; it gives no rows either.
+    batches = batches or [0]
     counts = materialize(level_counts(baseline, current, columns, batches, group))
     keys = [*group, "column_name", "batch_id"]
     sizes = level_sizes(counts, batches, group)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.contracts import AMOUNTS, CLEAN_COLUMNS, DATE_PARTS, FLAGS, KEY, RAW_COLUMNS
@@ -84,11 +84,11 @@ def custom_count(name: str, predicate: Column) -> Check:
     return Check(name, "*", F.count_if(F.coalesce(predicate, F.lit(False))), fail_above(0))
 
 
-def evaluate(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
-    """All row-level checks of one table in one aggregation pass, as result rows."""
-    if not checks:
-        return df.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    metrics = df.agg(*[c.metric.cast("double").alias(f"m{i}") for i, c in enumerate(checks)])
+def _metrics(checks: Sequence[Check]) -> list[Column]:
+    return [c.metric.cast("double").alias(f"m{i}") for i, c in enumerate(checks)]
+
+
+def _result_rows(metrics: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
     rows = [
         F.struct(
             F.lit(table_name).alias("table_name"),
@@ -102,6 +102,26 @@ def evaluate(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFra
     return metrics.select(F.inline(F.array(*rows)))
 
 
+def evaluate(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
+    """All row-level checks of one table in one aggregation pass, as result rows."""
+    if not checks:
+        return df.sparkSession.createDataFrame([], RESULT_SCHEMA)
+    return _result_rows(df.agg(*_metrics(checks)), table_name, checks)
+
+
+def evaluate_while(df: DataFrame, table_name: str, checks: Sequence[Check], write: Callable[[DataFrame], object]) -> DataFrame:
+    """The result rows of ``evaluate``, collected while ``write`` stores ``df``: no pass of their own.
+
+    ``write`` must store the rows as they come.  A shuffle in between could run a task
+    twice and count its rows twice.
+    """
+    seen = Observation()
+    write(df.observe(seen, *_metrics(checks)))
+    found = seen.get
+    schema = ", ".join(f"m{i} double" for i in range(len(checks)))
+    return _result_rows(df.sparkSession.createDataFrame([tuple(found[f"m{i}"] for i in range(len(checks)))], schema), table_name, checks)
+
+
 def duplicate_count(df: DataFrame, table_name: str, column: str) -> DataFrame:
     """Distinct non-NULL values seen on more than one row (partial counts combine map-side)."""
     counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
@@ -184,10 +204,10 @@ def raw_checks(raw: DataFrame, raw_min_rows: int = 10_000) -> DataFrame:
     )
 
 
-def staging_checks(clean: DataFrame, staging_min_rows: int = 100) -> DataFrame:
-    """The sixteen staging checks on clean contract rows."""
+def staging_checks(clean: DataFrame, staging_min_rows: int = 100, of_rows: DataFrame | None = None) -> DataFrame:
+    """The sixteen staging checks on clean contract rows; ``of_rows`` are results of the row checks, if they exist already."""
     spark = clean.sparkSession
-    out = evaluate(clean, CLEAN_TABLE, staging_row_checks(clean.columns, staging_min_rows))
+    out = evaluate(clean, CLEAN_TABLE, staging_row_checks(clean.columns, staging_min_rows)) if of_rows is None else of_rows
     if KEY in clean.columns:
         out = out.unionByName(duplicate_count(clean, CLEAN_TABLE, KEY))
     return out.unionByName(required_columns(spark, clean, CLEAN_TABLE, CLEAN_REQUIRED)).unionByName(

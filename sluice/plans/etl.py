@@ -131,9 +131,9 @@ def etl_gated(
 ) -> DataFrame:
     """Gate, clean, stage, gate again and publish; returns one row per check that ran.
 
-    The clean rows are written once to a new staging table; the staging gate and
-    the publish both read that staged copy, so what is checked is what is
-    published.  Publishing adds a new version of the clean table (see
+    The clean rows are written once to a new staging table, and their row checks are
+    counted while they are written.  Only the search for repeated keys and the publish
+    read the staged copy, so what is checked is what is published.  Publishing adds a new version of the clean table (see
     ``read_published``); a stopped run publishes nothing.
     """
     spark = raw.sparkSession
@@ -143,9 +143,11 @@ def etl_gated(
     results = raw_results
     if not stopped:
         stage_dir = f"{work_dir.rstrip('/')}/{uuid.uuid4().hex}"
-        replace_table(clean_contracts(raw), stage_dir, "clean_contracts_staged")
+        clean = clean_contracts(raw)
+        row_checks = quality.staging_row_checks(clean.columns, staging_min_rows)
+        of_rows = quality.evaluate_while(clean, quality.CLEAN_TABLE, row_checks, lambda rows: replace_table(rows, stage_dir, "clean_contracts_staged"))
         staged = read_table(spark, stage_dir, "clean_contracts_staged")
-        staging_rows = quality.staging_checks(staged, staging_min_rows)
+        staging_rows = quality.staging_checks(staged, staging_min_rows, of_rows)
         staging_results = materialize(staging_rows.select(F.lit("staging").alias("gate"), "*"))
         results = raw_results.unionByName(staging_results)
         stopped = quality.gate_failures(staging_results, strict)

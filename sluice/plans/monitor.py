@@ -18,7 +18,7 @@ from sluice.operators import drift, drift_approx, monitoring, predictions, regis
 from sluice.plans.inputs import clean_from_source, prediction_log
 from sluice.plans.monitoring_sets import MonitoringSets, sets_from_source
 from sluice.session import materialize, run_folder, source_folder
-from sluice.sources.tables import append_table, read_table, replace_table
+from sluice.sources.tables import read_table, replace_table, table_path
 
 MONITORED = tuple(AMOUNTS) + tuple(ROLES.categorical)
 
@@ -394,12 +394,18 @@ SNAPSHOT_COLUMNS = ("model_name", "batch_id", "kind", "name", "value", "status",
 
 
 def append_snapshot(inputs: MonitorInputs, suite: DataFrame, root: str, tags=(), when=None) -> DataFrame:
-    """Append this run's snapshot rows (partitioned by model) and return them."""
+    """Store this run's snapshot rows beside those of earlier runs, and return them.
+
+    Each run has its own partition, named by its time: a run that is tried again with the
+    same ``when`` replaces its own rows, and no run reads those of others.
+    """
     when = when or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    rows = monitoring.snapshot_rows(suite, inputs.by_column, batch_sizes(inputs.sets.assigned), when, tags)
-    append_table(rows, root, "monitoring_snapshots", partition_by=("model_name",))
-    stored = read_table(inputs.sets.clean.sparkSession, root, "monitoring_snapshots")
-    return stored.filter(F.col("snapshot_time") == F.lit(when).cast("timestamp")).select(*SNAPSHOT_COLUMNS)
+    run = when.strftime("%Y%m%dT%H%M%S%f")
+    rows = monitoring.snapshot_rows(suite, inputs.by_column, batch_sizes(inputs.sets.assigned), when, tags).withColumn("run", F.lit(run))
+    path = table_path(root, "monitoring_snapshots_by_run")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run", "model_name").parquet(path)
+    stored = inputs.sets.clean.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.filter(F.col("run") == run).select(*SNAPSHOT_COLUMNS)
 
 
 def run_monitor_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Continuous ingest of landed API pages into raw contract rows.
 
-Each micro-batch keeps the first fetch of every (request_offset, body) within
-the batch, drops those already ingested by earlier batches (a table of seen
-page keys), parses the rest, and writes records, quarantined pages and seen
-keys to the batch's own partition.  A replayed batch rewrites its partitions
-and ignores its own earlier keys, so a restart neither loses nor repeats rows.
+Of pages with the same (request_offset, body), the one with the smallest id counts,
+in whatever order they arrive.  Each micro-batch drops pages of which it or an earlier
+batch has a smaller one (a table of seen page keys tells), parses the rest, and writes
+records, quarantined pages and seen keys to the batch's own partition.  Readers leave out
+the records of pages for which a smaller one came later.  A replayed batch rewrites its
+partitions and ignores its own earlier keys, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -22,12 +23,16 @@ RECORDS = "contract_records_api"
 QUARANTINE = "api_page_quarantine"
 
 
+def smallest_pages(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("request_offset", "body_hash").agg(F.min("page_id").alias("smallest"))
+
+
 def ingest_batch(pages: DataFrame, batch_id: int, out_root: str) -> None:
     spark = pages.sparkSession
     keyed = first_fetches(pages).withColumn("body_hash", F.sha2("body", 256))
     if partitioned_table_exists(spark, out_root, SEEN):
-        seen = read_table(spark, out_root, SEEN).filter(F.col("batch_id") < batch_id)
-        keyed = keyed.join(seen.select("request_offset", "body_hash"), ["request_offset", "body_hash"], "left_anti")
+        seen = smallest_pages(read_table(spark, out_root, SEEN).filter(F.col("batch_id") < batch_id))
+        keyed = keyed.join(seen, ["request_offset", "body_hash"], "left").filter("smallest is null or page_id < smallest").drop("smallest")
     keyed = keyed.persist()
     parsed = parse_pages(keyed.drop("body_hash")).persist()
     write_batch_partition(records_of(parsed), f"{out_root}/{RECORDS}.parquet", batch_id)
@@ -47,7 +52,9 @@ def start(pages: DataFrame, out_root: str, checkpoint: str):
 
 
 def ingested(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_table(spark, out_root, RECORDS).drop("batch_id")
+    """The records of each page that counts."""
+    pages = smallest_pages(read_table(spark, out_root, SEEN)).select(F.col("smallest").alias("page_id"))
+    return read_table(spark, out_root, RECORDS).drop("batch_id").join(pages, "page_id", "left_semi")
 
 
 def run_stream_api_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

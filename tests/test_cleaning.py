@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.functions import parsing
 from sluice.contracts import CLEAN_COLUMNS, RAW_COLUMNS
 from sluice.operators import cleaning
 from sluice.plans import profile as jobs
@@ -139,3 +140,9 @@ def test_dedup_is_independent_of_partitioning(spark, sf001):
     a = cleaning.clean_contracts(raw).select(F.bit_xor(F.xxhash64(*CLEAN_COLUMNS))).first()[0]
     b = cleaning.clean_contracts(raw.repartition(13)).select(F.bit_xor(F.xxhash64(*CLEAN_COLUMNS))).first()[0]
     assert a == b
+
+
+def test_impossible_times_are_no_dates(spark):
+    texts = ["2024-01-01", "2024-01-01T23:59:59.9", "2024-01-01T00:00", "2024-01-01T24:00", "2024-01-01T99:99", "2024-01-01T10:60", "2024-01-01T10:00:60"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string").orderBy("k")
+    assert [r[0] is not None for r in rows.select(parsing.parse_date(F.col("text"))).collect()] == [True] * 3 + [False] * 4

@@ -52,3 +52,32 @@ def test_quantiles_rank_within_tolerance(spark, sets):
             hi = np.searchsorted(vals, got, side="right")
             assert got in vals
             assert lo - (0.01 * n + 1) <= p * n <= hi + (0.01 * n + 1)
+
+
+def test_new_batch_is_scored_from_the_stored_baseline(spark, sets, tmp_path):
+    """The baseline is summarised in parts, stored and merged; its rows are not read again."""
+    parts = sets.baseline.withColumn("part", F.pmod(F.xxhash64("contract_number"), F.lit(3)).cast("int"))
+    drift_approx.summarize(parts, by=["part"]).write.parquet(f"{tmp_path}/baseline")
+    merged = drift_approx.merge_summaries(spark.read.parquet(f"{tmp_path}/baseline").drop("part"))
+    batch = sets.assigned.groupBy("batch_id").count().orderBy(F.desc("count")).first()["batch_id"]
+    rows = sets.assigned.filter(F.col("batch_id") == batch)
+    grid = spark.createDataFrame([(batch, c) for c in AMOUNTS], "batch_id int, column_name string")
+    found = drift_approx.drift_from_summaries(merged, drift_approx.summarize(rows, by=["batch_id"]), grid).collect()
+    exact = {r.column_name: r for r in drift.drift_statistics(sets.baseline, rows).collect()}
+    assert len(found) == len(AMOUNTS)
+    for r in found:
+        assert abs(r.statistic - exact[r.column_name].ks_statistic) <= 0.01
+        assert abs(r.score - exact[r.column_name].wasserstein) <= 0.02 + 0.05 * exact[r.column_name].wasserstein
+
+
+def test_distances_of_heavy_tails_and_signs(spark):
+    rng = np.random.default_rng(7)
+    base = np.concatenate([rng.lognormal(8, 3, 20_000), np.zeros(3000), -rng.lognormal(2, 1, 500)])
+    other = np.concatenate([rng.lognormal(8.2, 3, 9_000), np.full(2000, 5e4)])
+    frame = lambda values: spark.createDataFrame([(float(v),) for v in values], "v double")
+    r = drift_approx.approximate_drift(frame(base), frame(other).withColumn("batch_id", F.lit(0)), ["v"]).first()
+    at = np.sort(np.concatenate([base, other]))
+    gaps = np.searchsorted(np.sort(base), at, "right") / len(base) - np.searchsorted(np.sort(other), at, "right") / len(other)
+    exact = (np.abs(gaps[:-1]) * np.diff(at)).sum() / base.std()
+    assert abs(r["statistic"] - np.abs(gaps).max()) <= 0.01
+    assert abs(r["score"] - exact) <= 0.02 + 0.05 * exact

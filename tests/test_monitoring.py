@@ -59,8 +59,11 @@ def test_snapshots_append(spark, sf001, tmp_path):
     root = str(tmp_path)
     first = monitor.append_snapshot(inputs, suite, root, tags=["t1"], when=dt.datetime(2024, 1, 1))
     second = monitor.append_snapshot(inputs, suite, root, when=dt.datetime(2024, 1, 2))
-    assert first.count() == second.count() > 0
-    stored = spark.read.parquet(f"{root}/monitoring_snapshots.parquet")
+    stored_once = second.count()
+    assert first.count() == stored_once > 0
+    again = monitor.append_snapshot(inputs, suite, root, when=dt.datetime(2024, 1, 2))  # the second run, tried again
+    assert again.count() == stored_once
+    stored = spark.read.parquet(f"{root}/monitoring_snapshots_by_run.parquet")
     assert stored.select("snapshot_time").distinct().count() == 2
     assert first.filter(F.col("kind") == "drift").filter(F.col("model_name") == "*").count() == 0
     assert stored.filter(F.col("snapshot_time") == F.lit("2024-01-01").cast("timestamp")).first().metadata["deployment"] == "test"

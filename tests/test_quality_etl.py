@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.contracts import RAW_COLUMNS
 from sluice.operators import quality
-from sluice.plans import etl
+from sluice.plans import etl, profile
 from sluice.sources import api_pages
 from sluice.sources.tables import read_published, table_exists
 
@@ -153,3 +153,13 @@ def test_freshness_before_any_row_has_landed(spark):
     later = spark.sql("SELECT timestamp'2020-01-02 04:00' AS landed_at")
     r = quality.check_freshness(later, runs).first()
     assert r.newest_landed_at is None and r.age_hours is None and r.status == "fail"
+
+
+def test_row_checks_collected_while_writing_equal_their_own_pass(spark, odd, tmp_path):
+    clean = profile.run_clean_contracts(spark, odd)
+    checks = quality.staging_row_checks(clean.columns)
+    seen = quality.evaluate_while(clean, "t", checks, lambda rows: rows.write.parquet(f"{tmp_path}/clean"))
+    stored = spark.read.parquet(f"{tmp_path}/clean")
+    assert seen.collect() == quality.evaluate(stored, "t", checks).collect()
+    empty = quality.evaluate_while(clean.filter("false"), "t", checks, lambda rows: rows.write.parquet(f"{tmp_path}/none")).collect()
+    assert empty == quality.evaluate(clean.filter("false"), "t", checks).collect()

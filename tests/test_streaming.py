@@ -111,3 +111,16 @@ def test_refetch_in_a_later_batch_yields_nothing(spark, tmp_path):
     assert [(r.page_id, r.record_index, r.agreed_amt) for r in rows] == [(1, 0, "5.00")]
     q = spark.read.parquet(f"{out}/api_page_quarantine.parquet").collect()
     assert [(r.page_id, r.reason) for r in q] == [(3, "http_status")]
+
+
+def test_a_smaller_page_that_lands_later_takes_over(spark, tmp_path):
+    # made-up page bodies for the test
+    body = '[{"contract_no":"1"}]'
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for name, page in (("a", 5), ("b", 2), ("c", 7)):
+        df = spark.createDataFrame([(page, dt.datetime(2024, 1, 1), 0, 200, body)], "page_id bigint, requested_at timestamp, request_offset bigint, http_status int, body string")
+        write_file(df, landing / f"{name}.parquet")
+        run_to_end(api_ingest.start(landing_stream(spark, str(landing), df.schema), out, ckpt))
+        assert [r.page_id for r in api_ingest.ingested(spark, out).collect()] == [{"a": 5}.get(name, 2)]
