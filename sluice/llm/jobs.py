@@ -31,8 +31,7 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
     """Learned from the labelled documents outside the held-out fold."""
-    training = docs.filter(fold_of(3) != 1).select("doc_id", "text")
-    return toxicity.learn_lexicon(training.join(labels.select("doc_id", "toxic"), "doc_id"))
+    return toxicity.learn_from_labels(docs, labels.filter(fold_of(3) != 1))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

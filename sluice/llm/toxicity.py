@@ -79,15 +79,30 @@ def score_of(x: np.ndarray, coefficients) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ np.array(coefficients[1:]) + coefficients[0], -30, 30)))
 
 
-def learn_lexicon(labelled: DataFrame, max_rows: int = 10_000, max_entries: int = 5_000) -> Lexicon:
-    """Learn from (text, toxic) rows: entries and weights from counts, then the score's coefficients.
+def picked(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows, give or take a few in a hundred, picked by their hash; all, if they are no more."""
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(PICKS)) < round(share * PICKS))
 
-    ``max_rows`` is how many rows are used at most, give or take a few in a hundred; the hash of the row picks them.
+
+def learn_from_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> Lexicon:
+    """Learn from the texts of at most ``max_rows`` labels (doc_id, toxic), which are picked before any text is read.
+
+    A document with several labels counts with each of them.
     """
-    labelled = labelled.filter("toxic in (0, 1)")
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    picked = F.pmod(F.xxhash64(*labelled.columns), F.lit(PICKS)) < round(share * PICKS)
-    sample = materialize(labelled.filter(picked & F.col("text").isNotNull()).select("text", "toxic"))
+    known = picked(labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic"), max_rows)
+    # At most max_rows ids and labels are sent to the texts, so no text is shuffled.
+    return learn(docs.select("doc_id", "text").join(F.broadcast(materialize(known)), "doc_id"))
+
+
+def learn_lexicon(labelled: DataFrame, max_rows: int = 10_000) -> Lexicon:
+    """Learn from at most ``max_rows`` of the (text, toxic) rows."""
+    return learn(picked(labelled.filter("toxic in (0, 1)"), max_rows))
+
+
+def learn(labelled: DataFrame) -> Lexicon:
+    """Entries and weights from counts over the rows (text, toxic), then the score's coefficients."""
+    sample = materialize(labelled.filter(F.col("text").isNotNull()).select("text", "toxic"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = (Counter(), Counter())
@@ -105,8 +120,8 @@ def learn_lexicon(labelled: DataFrame, max_rows: int = 10_000, max_entries: int
     odds = F.log((F.col("toxic") + 0.5) / (size["toxic"] + 1)) - F.log((F.col("clean") + 0.5) / (size["clean"] + 1))
     entries = (
         counted.withColumn("weight", odds)
-        .filter((F.col("entry") != "") & (F.col("toxic") >= max(3, size["toxic"] // 100)) & (F.col("weight") > 3))
-        .orderBy(F.desc(F.col("weight") * F.col("toxic")), "entry").limit(max_entries).collect()
+        .filter((F.col("entry") != "") & (F.col("toxic") >= 3) & (F.col("weight") > 3))
+        .collect()
     )
     lexicon = Lexicon({r["entry"]: r["weight"] for r in entries})
     seen = score_features(sample, lexicon).select("x", "toxic").toPandas()
