@@ -14,12 +14,12 @@ import base64
 import hashlib
 import re
 import sys
-import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,9 +33,18 @@ TREE_CELLS = 1 << 20
 NO_PAIR = np.int64(1 << 62)
 
 
+@lru_cache
+def characters(category: str) -> np.ndarray:
+    """The characters of a Unicode category by the tables of tiktoken, which are newer than Python's."""
+    single = tiktoken.Encoding(category, pat_str=rf"\p{{{category}}}", mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    return np.frombuffer(bytes(single.encode_ordinary(every)).decode().encode("utf-32-le"), "<u4")
+
+
 def _ranges(category: str, last: int) -> str:
-    """The characters of a Unicode general category up to ``last``, as the inside of a character class."""
-    codes = [c for c in range(last + 1) if unicodedata.category(chr(c))[0] == category]
+    """The characters of a Unicode category up to ``last``, as the inside of a character class."""
+    codes = characters(category)
+    codes = codes[codes <= last].astype(np.int64)
     cuts = np.flatnonzero(np.diff(codes) > 1)
     firsts, lasts = np.r_[0, cuts + 1], np.r_[cuts, len(codes) - 1]
     return "".join(f"\\U{codes[a]:08x}-\\U{codes[b]:08x}" for a, b in zip(firsts, lasts, strict=True))
