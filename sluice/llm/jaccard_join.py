@@ -34,7 +34,7 @@ BUCKETS = 2**16
 #: Runs of all sets that are compared in one task; larger gatherings are cut into blocks of half as many.
 MOST_RUNS = 2_000_000
 #: Sets in an index list up to which they are paired off; longer lists go by blocks and leaders.
-SHORT = 4
+SHORT = 32
 
 SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 LOWER = np.arange(256, dtype=np.uint64) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint64) + np.uint64(1)
