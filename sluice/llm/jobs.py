@@ -48,7 +48,7 @@ def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages that an earlier document has, and where those stood."""
-    return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
+    return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"), line_dedup.TELLING_LINE)
 
 
 def pseudonymise(spark: SparkSession, folder: str) -> DataFrame:

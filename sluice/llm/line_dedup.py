@@ -8,6 +8,10 @@ Every run of words has an anchor: the least hash of its shorter runs.  Equal run
 equal anchors, so only runs whose anchor occurs again are compared one by one, and none
 that goes with its lines anyway.
 
+Each task first settles what repeats among the texts it holds.  Only the first place it
+has of each hash is compared with those of other tasks, so a line that a third of all
+documents share costs one row a task, not one a document.
+
 The first occurrence is the one with the smallest doc_id, then the smallest place.  Rows
 equal in doc_id and text count as one and are treated alike.  A null text stays null;
 null ids rank last.
@@ -21,7 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.bpe import REMEMBERED_PIECES
@@ -30,12 +34,20 @@ from sluice.session import materialize
 NULLS_LAST = (1 << 63) - 1
 #: Words of a run that counts as a passage, and of the shorter runs that anchor it.
 RUN, SHORT_RUN = 50, 25
+#: Words of a line that goes although no line beside it is repeated.  Greetings, headings and
+#: other short lines recur in texts that have nothing else in common.
+TELLING_LINE = 10
 #: Thai to Tibetan, Burmese, Khmer, and Chinese and Japanese with their punctuation.
 UNSPACED = "฀-࿿က-႟ក-៿⺀-ㄯㆠ-꓏豈-﫿＀-ﾟ\U00020000-\U0003ffff"
 WORD = re.compile(rf"[^\s{UNSPACED}]+|(?!\s)[{UNSPACED}]")
 ODD = np.uint64(0x9E3779B97F4A7C15)
-#: Rows that a task hands over at a time.
-ROWS = 200_000
+SOME_UNSPACED = re.compile(f"[{UNSPACED}]")
+#: Characters of text that a task looks at side by side.
+CHARACTERS = 8_000_000
+#: Stands for the place of an anchor, which is no line.
+ANCHOR = -2
+FOUND = "_doc long, _hash long, place int, words int, a long, b long, settled boolean"
+RUNS = "_doc long, _hash long, start int, end int, a long, b long, settled boolean"
 
 
 class WordHashes(dict):
@@ -45,11 +57,43 @@ class WordHashes(dict):
         self[word] = found = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
         return found
 
-    def of(self, text: str) -> np.ndarray:
-        if len(self) > REMEMBERED_PIECES:
-            self.clear()
-        words = text.lower().split() if text.isascii() else [w.lower() for w in WORD.findall(text)]
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+class Texts:
+    """The words of several texts, end to end: their hashes, lines and texts."""
+
+    def __init__(self, rows: pd.DataFrame, hashes: WordHashes):
+        if len(hashes) > REMEMBERED_PIECES:
+            hashes.clear()
+        found, in_line, in_text = [], [], []
+        for text in rows["text"]:
+            spaced, lines, before = text.isascii() or not SOME_UNSPACED.search(text), len(in_line), len(found)
+            for line in text.split("\n"):
+                words = line.lower().split() if spaced else [w.lower() for w in WORD.findall(line)]
+                if words:
+                    found += words
+                    in_line.append(len(words))
+            in_text.append((len(in_line) - lines, len(found) - before))
+        self.docs, self.text_hashes = rows["_doc"].to_numpy(np.int64), rows["_hash"].to_numpy(np.int64)
+        self.words = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
+        self.line_words = np.array(in_line, np.int64)
+        lines, words = np.array(in_text, np.int64).reshape(-1, 2).T
+        numbers = np.arange(len(rows))
+        self.text_of_line, self.text_of_word = np.repeat(numbers, lines), np.repeat(numbers, words)
+        self.first_line, self.first_word = np.cumsum(lines) - lines, np.cumsum(words) - words
+
+    def least(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all shorter runs, and the anchor of each run; 0 where a run would leave its text."""
+        short = over_runs(self.words, SHORT_RUN, mixed)
+        within = self.text_of_word[: 1 - RUN] == self.text_of_word[RUN - 1 :]
+        return short, np.where(within, over_runs(short, RUN - SHORT_RUN + 1, np.minimum), np.uint64(0))
+
+
+def side_by_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in parts of about ``CHARACTERS`` characters of text."""
+    for batch in batches:
+        part = batch["text"].str.len().cumsum() // CHARACTERS
+        for _, rows in batch.groupby(part, sort=False):
+            yield rows
 
 
 def over_runs(x: np.ndarray, n: int, both: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -67,58 +111,85 @@ def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (out ^ (out >> np.uint64(29))) * ODD
 
 
-def in_parts(found: Iterator[tuple[int, int, dict[str, np.ndarray]]]) -> Iterator[pd.DataFrame]:
-    """One row for each value of each document's arrays."""
-    parts, rows = [], 0
-    for doc, text_hash, columns in found:
-        parts.append(pd.DataFrame({"_doc": doc, "_hash": text_hash, **columns}))
-        rows += len(parts[-1])
-        if rows > ROWS:
-            yield pd.concat(parts)
-            parts, rows = [], 0
-    if parts:
-        yield pd.concat(parts)
-
+def in_order(a: np.ndarray, b: np.ndarray, doc: np.ndarray, text_hash: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by hashes, then place in the corpus; and where in it each pair of hashes begins."""
+    order = np.lexsort((place, text_hash, doc, b, a))
+    return order, begins(a[order], b[order])
 
-def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The anchors of each text; one that it has in several places stands twice."""
-    hashes = WordHashes()
 
-    def find() -> Iterator[tuple[int, int, dict[str, np.ndarray]]]:
-        for batch in batches:
-            for doc, text_hash, text in zip(batch["_doc"], batch["_hash"], batch["text"], strict=True):
-                short = over_runs(hashes.of(text), SHORT_RUN, mixed)
-                least = np.unique(over_runs(short, RUN - SHORT_RUN + 1, np.minimum))
-                if len(least):
-                    found, times = np.unique(short[np.isin(short, least)], return_counts=True)
-                    yield doc, text_hash, {"anchor": np.repeat(found, np.minimum(times, 2)).view(np.int64)}
+def begins(*columns: np.ndarray) -> np.ndarray:
+    """For each row, the first of the neighbours that equal it in these columns."""
+    n = len(columns[0])
+    new = np.ones(n, bool)
+    if n:
+        new[1:] = np.logical_or.reduce([x[1:] != x[:-1] for x in columns])
+    return np.maximum.accumulate(np.where(new, np.arange(n), 0))
 
-    return in_parts(find())
 
+def lines_and_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hashes of the lines and anchors of each text (``FOUND``).
 
-def in_lines(text: str, lines: set[int]) -> np.ndarray:
-    """For each word, whether it stands in one of these lines."""
-    parts = text.split("\n")
-    return np.repeat([k in lines for k in range(len(parts))], [len(WORD.findall(p)) for p in parts])
+    ``settled`` are lines that an earlier place among these texts has, and anchors that
+    another place has.  Those need no comparison, so their ``b`` only spreads them.
+    """
+    hashes = WordHashes()
+    for rows in side_by_side(batches):
+        texts = Texts(rows, hashes)
+        if not len(texts.words):
+            continue
+        starts = np.cumsum(texts.line_words) - texts.line_words
+        at = (np.arange(len(texts.words)) - np.repeat(starts, texts.line_words)).astype(np.uint64)
+        line_a, line_b = (np.add.reduceat(mixed(texts.words + np.uint64(seed), at), starts) for seed in (0, 1))
+        found = [(texts.text_of_line, np.arange(len(starts)) - texts.first_line[texts.text_of_line], texts.line_words, line_a, line_b)]
+        if len(texts.words) >= RUN:
+            short, least = texts.least()
+            around = np.zeros(RUN - SHORT_RUN, np.uint64)
+            anchors = np.flatnonzero(over_runs(np.concatenate([around, least, around]), RUN - SHORT_RUN + 1, np.maximum) == short)
+            found.append((texts.text_of_word[anchors], anchors, np.zeros_like(anchors), short[anchors], np.zeros(len(anchors), np.uint64)))
+        for kind, (text, place, words, a, b) in enumerate(found):
+            doc, text_hash = texts.docs[text], texts.text_hashes[text]
+            order, first = in_order(a, b, doc, text_hash, place)
+            text, doc, text_hash, place, words, a, b = (x[order] for x in (text, doc, text_hash, place, words, a, b))
+            later = (doc != doc[first]) | (text_hash != text_hash[first]) | (place != place[first])
+            settled = later if kind == 0 else np.bincount(first, minlength=len(first))[first] > 1
+            b = np.where(later, np.arange(1, len(b) + 1, dtype=np.uint64), b)
+            place = place if kind == 0 else np.full_like(place, ANCHOR)
+            yield pd.DataFrame({"_doc": doc, "_hash": text_hash, "place": place, "words": words, "a": a.view(np.int64), "b": b.view(np.int64), "settled": settled})
 
 
 def anchored_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Place and hashes of each run of words whose anchor is among ``anchors`` and that is not all in ``_lines``."""
-    hashes = WordHashes()
-
-    def find() -> Iterator[tuple[int, int, dict[str, np.ndarray]]]:
-        for batch in batches:
-            for doc, text_hash, text, wanted, lines in zip(batch["_doc"], batch["_hash"], batch["text"], batch["anchors"], batch["_lines"], strict=True):
-                words = hashes.of(text)
-                least = over_runs(over_runs(words, SHORT_RUN, mixed), RUN - SHORT_RUN + 1, np.minimum)
-                some = np.isin(least.view(np.int64), wanted)
-                if lines is not None:
-                    some &= ~over_runs(in_lines(text, set(lines)), RUN, np.logical_and)
-                at = np.flatnonzero(some)
-                a, b = (over_runs(x, RUN, mixed)[at].view(np.int64) for x in (words, words * ODD + np.uint64(1)))
-                yield doc, text_hash, {"place": at.astype(np.int32), "a": a, "b": b}
+    """Words and hashes of each run whose anchor is among ``anchors`` and that is not all in ``_lines`` (``RUNS``).
 
-    return in_parts(find())
+    A run that overlaps its first occurrence in the text leaves that one whole.  Runs that
+    an earlier place among these texts has are ``settled``; neighbours of them are joined.
+    """
+    hashes = WordHashes()
+    for rows in side_by_side(batches):
+        texts = Texts(rows, hashes)
+        if len(texts.words) < RUN:
+            continue
+        least = texts.least()[1]
+        gone = np.zeros(len(texts.line_words), bool)
+        for first, lines in zip(texts.first_line, rows["_lines"], strict=True):
+            gone[first + np.asarray(lines, np.int64)] = True
+        wanted = np.isin(least.view(np.int64), np.concatenate(list(rows["anchors"]))) & (least != 0)
+        at = np.flatnonzero(wanted & ~over_runs(np.repeat(gone, texts.line_words), RUN, np.logical_and))
+        a, b = (over_runs(x, RUN, mixed)[at] for x in (texts.words, texts.words * ODD + np.uint64(1)))
+        text = texts.text_of_word[at]
+        doc, text_hash, place = texts.docs[text], texts.text_hashes[text], at - texts.first_word[text]
+        order, first = in_order(a, b, doc, text_hash, place)
+        text, doc, text_hash, place, a, b = (x[order] for x in (text, doc, text_hash, place, a, b))
+        settled = (doc != doc[first]) | (text_hash != text_hash[first]) | (place != place[first])
+        here = place[begins(a, b, doc, text_hash)]
+        found = pd.DataFrame({
+            "_doc": doc, "_hash": text_hash, "start": np.where(place == here, place, np.maximum(place, here + RUN)), "end": place + RUN,
+            "a": a.view(np.int64), "b": b.view(np.int64), "settled": settled,
+        })
+        yield found[~settled]
+        again = found[settled].assign(text=text[settled]).sort_values(["text", "end"])
+        apart = (again["text"] != again["text"].shift()) | (again["start"] > again["end"].shift())
+        joined = again.groupby(apart.cumsum()).agg({"_doc": "first", "_hash": "first", "start": "min", "end": "max", "a": "first", "settled": "first"})
+        yield joined.assign(b=np.arange(len(joined)))[list(found)]
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -132,14 +203,17 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def cut(text: str, lines: np.ndarray | None, runs: np.ndarray | None) -> tuple[str, list[tuple[int, int]]]:
-    """``text`` without the lines and runs of words of these numbers, and the characters they took.
+    """``text`` without the lines and runs of words of these numbers (blank lines have none), and the characters they took.
 
     Where white space stands on both sides of a cut, one of the two goes as well.
     """
     spans, at, wanted = [], 0, set(() if lines is None else lines)
-    for k, line in enumerate(text.split("\n") if wanted else ()):
-        if k in wanted:
-            spans.append((at, at + len(line)))
+    k = 0
+    for line in text.split("\n") if wanted else ():
+        if line and not line.isspace():
+            if k in wanted:
+                spans.append((at, at + len(line)))
+            k += 1
         at += len(line) + 1
     if runs is not None:
         words = [m.span() for m in WORD.finditer(text)]
@@ -158,47 +232,40 @@ def cut(text: str, lines: np.ndarray | None, runs: np.ndarray | None) -> tuple[s
     return (out[:-1] if spans[-1][1] == len(text) and out[-1:].isspace() else out), spans
 
 
-def repeated(found: DataFrame) -> DataFrame:
-    """The rows of ``found`` (_doc, _hash, place, a, b) that are not the first with their hashes, with the first."""
-    here = F.struct("_doc", "_hash", "place")
-    first = found.groupBy("a", "b").agg(F.min(here).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    return found.join(first, ["a", "b"]).filter(here != F.col("first"))
-
-
-def repeated_lines(keyed: DataFrame, min_words: int) -> DataFrame:
-    """_doc, _hash and the places of the lines that an earlier place has."""
-    plain = F.trim(F.lower(F.regexp_replace("line", r"\s+", " ")))
-    lines = (
-        keyed.select("_doc", "_hash", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .withColumn("line", plain)
-        .filter((F.col("line") != "") & (F.size(F.split("line", " ")) >= min_words))
-        .select("_doc", "_hash", "place", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
+def repeated_units(keyed: DataFrame, min_words: int) -> DataFrame:
+    """_doc, _hash, the lines to take out (numbers among those not blank) and the anchors that occur again."""
+    found = keyed.select("_doc", "_hash", "text").filter("text is not null").mapInPandas(lines_and_anchors, FOUND)
+    equal, here = Window.partitionBy("a", "b"), F.struct("_doc", "_hash", "place")
+    again = F.when(F.col("place") == ANCHOR, F.count("*").over(equal) > 1).otherwise(F.min(here).over(equal) != here)
+    text = Window.partitionBy("_doc", "_hash").orderBy("place")
+    beside = (F.lag("place").over(text) == F.col("place") - 1) | (F.lead("place").over(text) == F.col("place") + 1)
+    # Rows that are equal in doc_id and text have each line twice.
+    units = found.withColumn("again", F.col("settled") | again).filter("again").groupBy("_doc", "_hash", "place", "words").agg(F.collect_set("a").alias("a"))
+    taken = (F.col("place") != ANCHOR) & ((F.col("words") >= min_words) | F.coalesce(beside, F.lit(False)))
+    return materialize(
+        units.withColumn("taken", taken).groupBy("_doc", "_hash")
+        .agg(F.collect_list(F.when(F.col("taken"), F.col("place"))).alias("_lines"), F.first(F.when(F.col("place") == ANCHOR, F.col("a")), True).alias("anchors"))
     )
-    return materialize(repeated(materialize(lines)).groupBy("_doc", "_hash").agg(F.collect_set("place").alias("_lines")))
 
 
-def repeated_runs(keyed: DataFrame, lines: DataFrame) -> DataFrame:
+def repeated_runs(keyed: DataFrame, units: DataFrame) -> DataFrame:
     """_doc, _hash and the words (start, end) of the runs that an earlier place has."""
-    texts = keyed.select("_doc", "_hash", "text").filter("text is not null")
-    found = materialize(texts.mapInPandas(anchors, "_doc long, _hash long, anchor long"))
-    again = found.groupBy("anchor").count().filter("count > 1").select("anchor")
-    wanted = found.join(again, "anchor").groupBy("_doc", "_hash").agg(F.collect_set("anchor").alias("anchors")).join(lines, ["_doc", "_hash"], "left")
-    runs = materialize(texts.join(wanted, ["_doc", "_hash"]).mapInPandas(anchored_runs, "_doc long, _hash long, place int, a long, b long"))
-    # A run that overlaps its first occurrence leaves that one whole.
-    same = (F.col("first._doc") == F.col("_doc")) & (F.col("first._hash") == F.col("_hash"))
-    start = F.when(same, F.greatest("place", F.col("first.place") + RUN)).otherwise(F.col("place"))
-    return repeated(runs).select("_doc", "_hash", F.struct(start.alias("start"), (F.col("place") + RUN).alias("end")).alias("run")).groupBy("_doc", "_hash").agg(F.collect_set("run").alias("_runs"))
+    texts = keyed.select("_doc", "_hash", "text").join(units.filter("anchors is not null"), ["_doc", "_hash"])
+    equal, here = Window.partitionBy("a", "b"), F.struct("_doc", "_hash", "end")
+    runs = texts.mapInPandas(anchored_runs, RUNS).withColumn("again", F.col("settled") | (F.min(here).over(equal) != here))
+    return runs.filter("again").groupBy("_doc", "_hash").agg(F.collect_set(F.struct("start", "end")).alias("_runs"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """``docs`` with ``text`` without repeats, and ``removed``: (start, end) of each passage taken out.
 
     Offsets are characters of the original text, whose length is ``original_chars``.
-    Lines under ``min_words`` words stay, unless they are part of a longer passage.
+    Every line is compared, but one under ``min_words`` words is taken out only where a line
+    next to it is repeated as well, or as part of a longer passage.
     """
     keyed = docs.withColumn("_doc", F.coalesce("doc_id", F.lit(NULLS_LAST))).withColumn("_hash", F.xxhash64("text"))
-    lines = repeated_lines(keyed, min_words)
-    repeats = lines.join(repeated_runs(keyed, lines), ["_doc", "_hash"], "full")
+    units = repeated_units(keyed, min_words)
+    repeats = units.select("_doc", "_hash", F.when(F.size("_lines") > 0, F.col("_lines")).alias("_lines")).join(repeated_runs(keyed, units), ["_doc", "_hash"], "left")
 
     @F.pandas_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
     def without(texts: pd.Series, lines: pd.Series, runs: pd.Series) -> pd.DataFrame:
