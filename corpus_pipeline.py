@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Toxic documents go, one document of each group of near copies stays, passages that an
-earlier document has are taken out, personal data becomes pseudonyms, and what is left
+earlier document has are taken out (documents left without text go), personal data becomes pseudonyms, and what is left
 is packed.  Each stage is written as Parquet and read again, so a lost executor costs
 one stage at most.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.llm import jobs, line_dedup, packing, pseudonyms, simhash, toxicity
 from sluice.session import run_folder
@@ -29,11 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return line_dedup.remove_repeated_lines(docs).select(*COLUMNS)
+    kept = line_dedup.remove_repeated_lines(docs, line_dedup.TELLING_LINE).withColumn("n_chars", F.length("text"))
+    return kept.filter("text <> '' OR original_chars = 0 OR text IS NULL").select(*COLUMNS)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return pseudonyms.with_pseudonyms(docs, jobs.pseudonym_key(spark)).select(*COLUMNS)
+    return pseudonyms.with_pseudonyms(docs, jobs.pseudonym_key(spark)).withColumn("n_chars", F.length("text")).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
