@@ -2,7 +2,7 @@
 
 A passage is a whole line that is not blank, or any ``RUN`` words in a row, wherever
 they stand in their lines.  Both are compared in lower case, whatever the white space,
-by two 64-bit hashes.  In scripts without spaces each character counts as a word.
+by two 64-bit hashes, of which a run's anchor is one.  In scripts without spaces each character counts as a word.
 
 Every run of words has an anchor: the least hash of its shorter runs.  Equal runs have
 equal anchors, so only runs whose anchor occurs again are compared one by one, and none
@@ -47,7 +47,7 @@ CHARACTERS = 8_000_000
 #: Stands for the place of an anchor, which is no line.
 ANCHOR = -2
 FOUND = "_doc long, _hash long, place int, words int, a long, b long, settled boolean"
-RUNS = "_doc long, _hash long, start int, end int, a long, b long, settled boolean"
+RUNS = "_doc long, _hash long, start int, end int, anchor long, runs array<long>"
 
 
 class WordHashes(dict):
@@ -153,15 +153,18 @@ def lines_and_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             later = (doc != doc[first]) | (text_hash != text_hash[first]) | (place != place[first])
             settled = later if kind == 0 else np.bincount(first, minlength=len(first))[first] > 1
             b = np.where(later, np.arange(1, len(b) + 1, dtype=np.uint64), b)
-            place = place if kind == 0 else np.full_like(place, ANCHOR)
-            yield pd.DataFrame({"_doc": doc, "_hash": text_hash, "place": place, "words": words, "a": a.view(np.int64), "b": b.view(np.int64), "settled": settled})
+            rows = pd.DataFrame({"_doc": doc, "_hash": text_hash, "place": place, "words": words, "a": a.view(np.int64), "b": b.view(np.int64), "settled": settled})
+            # An anchor is told once for each text.
+            yield rows if kind == 0 else rows[begins(a, doc, text_hash) == np.arange(len(rows))].assign(place=ANCHOR)
 
 
 def anchored_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Words and hashes of each run whose anchor is among ``anchors`` and that is not all in ``_lines`` (``RUNS``).
+    """The runs whose anchor is among ``_anchors`` and that are not all in ``_lines`` (``RUNS``).
 
-    A run that overlaps its first occurrence in the text leaves that one whole.  Runs that
-    an earlier place among these texts has are ``settled``; neighbours of them are joined.
+    Neighbours with one anchor make one row, with a hash for each; ``start`` is that of the
+    first.  Runs that an earlier place among these texts has need no comparison: neighbours
+    are joined to the words that they cover, without hashes.  A run that overlaps its first
+    occurrence in the text leaves that one whole.
     """
     hashes = WordHashes()
     for rows in side_by_side(batches):
@@ -172,24 +175,27 @@ def anchored_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gone = np.zeros(len(texts.line_words), bool)
         for first, lines in zip(texts.first_line, rows["_lines"], strict=True):
             gone[first + np.asarray(lines, np.int64)] = True
-        wanted = np.isin(least.view(np.int64), np.concatenate(list(rows["anchors"]))) & (least != 0)
+        wanted = np.isin(least.view(np.int64), np.concatenate(list(rows["_anchors"]))) & (least != 0)
         at = np.flatnonzero(wanted & ~over_runs(np.repeat(gone, texts.line_words), RUN, np.logical_and))
-        a, b = (over_runs(x, RUN, mixed)[at] for x in (texts.words, texts.words * ODD + np.uint64(1)))
+        a, b = over_runs(texts.words, RUN, mixed)[at], least[at]
         text = texts.text_of_word[at]
-        doc, text_hash, place = texts.docs[text], texts.text_hashes[text], at - texts.first_word[text]
-        order, first = in_order(a, b, doc, text_hash, place)
-        text, doc, text_hash, place, a, b = (x[order] for x in (text, doc, text_hash, place, a, b))
+        place = at - texts.first_word[text]
+        order, first = in_order(a, b, texts.docs[text], texts.text_hashes[text], place)
+        text, place, at, a, b = (x[order] for x in (text, place, at, a, b))
+        doc, text_hash = texts.docs[text], texts.text_hashes[text]
         settled = (doc != doc[first]) | (text_hash != text_hash[first]) | (place != place[first])
         here = place[begins(a, b, doc, text_hash)]
-        found = pd.DataFrame({
-            "_doc": doc, "_hash": text_hash, "start": np.where(place == here, place, np.maximum(place, here + RUN)), "end": place + RUN,
-            "a": a.view(np.int64), "b": b.view(np.int64), "settled": settled,
-        })
-        yield found[~settled]
-        again = found[settled].assign(text=text[settled]).sort_values(["text", "end"])
-        apart = (again["text"] != again["text"].shift()) | (again["start"] > again["end"].shift())
-        joined = again.groupby(apart.cumsum()).agg({"_doc": "first", "_hash": "first", "start": "min", "end": "max", "a": "first", "settled": "first"})
-        yield joined.assign(b=np.arange(len(joined)))[list(found)]
+        start = np.where(place == here, place, np.maximum(place, here + RUN))
+        found = pd.DataFrame({"_doc": doc, "_hash": text_hash, "start": start, "end": place + RUN, "anchor": b.view(np.int64), "at": at, "text": text, "run": a.view(np.int64)})
+        new, again = (found[x].sort_values("at") for x in (~settled, settled))
+        if len(new):
+            cuts = np.flatnonzero((new["at"].diff() != 1) | (new["anchor"].diff() != 0) | (new["text"].diff() != 0))
+            yield new.iloc[cuts][["_doc", "_hash", "start", "end", "anchor"]].assign(runs=np.split(new["run"].to_numpy(), cuts[1:]))
+        if len(again):
+            apart = (again["text"] != again["text"].shift()) | (again["start"] > again["end"].shift())
+            joined = again.groupby(apart.cumsum()).agg({"_doc": "first", "_hash": "first", "start": "min", "end": "max", "run": "first"})
+            # Any hash does for an anchor here: it only spreads the rows.
+            yield joined.rename(columns={"run": "anchor"}).assign(runs=None)
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -244,16 +250,23 @@ def repeated_units(keyed: DataFrame, min_words: int) -> DataFrame:
     taken = (F.col("place") != ANCHOR) & ((F.col("words") >= min_words) | F.coalesce(beside, F.lit(False)))
     return materialize(
         units.withColumn("taken", taken).groupBy("_doc", "_hash")
-        .agg(F.collect_list(F.when(F.col("taken"), F.col("place"))).alias("_lines"), F.first(F.when(F.col("place") == ANCHOR, F.col("a")), True).alias("anchors"))
+        .agg(F.collect_list(F.when(F.col("taken"), F.col("place"))).alias("_lines"), F.first(F.when(F.col("place") == ANCHOR, F.col("a")), True).alias("_anchors"))
     )
 
 
 def repeated_runs(keyed: DataFrame, units: DataFrame) -> DataFrame:
     """_doc, _hash and the words (start, end) of the runs that an earlier place has."""
-    texts = keyed.select("_doc", "_hash", "text").join(units.filter("anchors is not null"), ["_doc", "_hash"])
-    equal, here = Window.partitionBy("a", "b"), F.struct("_doc", "_hash", "end")
-    runs = texts.mapInPandas(anchored_runs, RUNS).withColumn("again", F.col("settled") | (F.min(here).over(equal) != here))
-    return runs.filter("again").groupBy("_doc", "_hash").agg(F.collect_set(F.struct("start", "end")).alias("_runs"))
+    # All columns go along, so that the texts shuffled here serve the last join as well.
+    texts = keyed.join(units.filter("_anchors is not null"), ["_doc", "_hash"])
+    dealt = texts.mapInPandas(anchored_runs, RUNS).repartition("anchor")
+    runs = dealt.select("_doc", "_hash", "start", "end", "anchor", F.posexplode_outer("runs").alias("k", "run"))
+    place = F.col("start") + F.col("k")
+    here = F.struct("_doc", "_hash", place.alias("place"))
+    again = F.col("run").isNull() | (F.min(here).over(Window.partitionBy("anchor", "run")) != here)
+    spans = runs.withColumn("again", again).filter("again").select(
+        "_doc", "_hash", F.coalesce(place, "start").alias("start"), F.when(F.col("run").isNull(), F.col("end")).otherwise(place + RUN).alias("end")
+    )
+    return spans.groupBy("_doc", "_hash").agg(F.collect_set(F.struct("start", "end")).alias("_runs"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
