@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sluice.contracts import KEY
 from sluice.operators import features
+from sluice.session import run_folder
 
 SEED = 142
 
@@ -54,8 +55,22 @@ def fit_features(train: DataFrame) -> PipelineModel:
     return features.feature_pipeline().fit(features.model_input(train))
 
 
+def fit(learner, featured_train: DataFrame):
+    """The fitted model without its training summary.
+
+    A summary holds on to the session, which cannot be sent to tasks once it has observed
+    a DataFrame; a model that was saved and read again has none.
+    """
+    model = learner.fit(featured_train)
+    if not getattr(model, "hasSummary", False):
+        return model
+    path = run_folder(featured_train.sparkSession, "models/fitted")
+    model.write().save(path)
+    return type(model).load(path)
+
+
 def fit_model(name: str, featured_train: DataFrame):
-    return classifier(name).fit(featured_train)
+    return fit(classifier(name), featured_train)
 
 
 def with_scores(scored: DataFrame) -> DataFrame:

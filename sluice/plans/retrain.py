@@ -54,7 +54,7 @@ def cross_validated_aucs(rows: DataFrame, candidates: Sequence[tuple], folds: in
 
     def score(task: tuple[int, int]) -> DataFrame:
         k, candidate = task
-        model = learner_of(candidates[candidate]).fit(featured[k].filter(F.col("fold") != k))
+        model = training.fit(learner_of(candidates[candidate]), featured[k].filter(F.col("fold") != k))
         scored = training.with_scores(model.transform(featured[k].filter(F.col("fold") == k)))
         return scored.select(F.lit(candidate).alias("candidate"), "fold", "score", TARGET)
 
@@ -78,7 +78,7 @@ def tune_and_register(baseline: DataFrame, registry: str, candidates: Sequence[t
     means = cross_validated_aucs(prepared.train, candidates)
     order = sorted(range(len(candidates)), key=lambda k: (-(means[k] or 0), candidates[k][0], setting_text(candidates[k])))
     best = candidates[order[0]]
-    model = PipelineModel([*prepared.feature_model.stages, learner_of(best).fit(prepared.featured_train)])
+    model = PipelineModel([*prepared.feature_model.stages, training.fit(learner_of(best), prepared.featured_train)])
     test = materialize(training.ordered(prepared.test))
     test_auc = train.auc_of(training.score(model, test))
     sizes = prepared.featured_train.count(), test.count()
@@ -123,7 +123,7 @@ def retrain_on_drift(sets: MonitoringSets, by_batch: DataFrame, registry: str) -
     test = materialize(training.ordered(prepared.test))
     old = PipelineModel.load(champion["source_uri"])
     learner = training.like(name, old.stages[-1])
-    new = PipelineModel([*prepared.feature_model.stages, learner.fit(prepared.featured_train)])
+    new = PipelineModel([*prepared.feature_model.stages, training.fit(learner, prepared.featured_train)])
     old_auc, new_auc = (train.auc_of(training.score(m, test)) for m in (old, new))
     sizes = prepared.featured_train.count(), test.count()
     run_id = train.log_run(spark, registry, name, learner, start, sizes, new_auc)

@@ -1,4 +1,6 @@
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sluice.operators import features, predictions, training
@@ -24,6 +26,14 @@ def test_split_is_fixed_by_seed_and_key(spark, sets):
     assert a.exceptAll(c).count() > 0
 
 
+def test_models_score_after_the_session_has_observed_a_table(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    rows = spark.createDataFrame([(Vectors.dense(k % 5, k), float(k % 2)) for k in range(40)], ["scaled_features", "label"])
+    for name in ("random_forest_classifier", "logistic_regression"):
+        model = training.fit_model(name, rows)
+        assert training.with_scores(model.transform(rows)).filter("score between 0 and 1").count() == 40
+
+
 def test_unknown_and_null_categories_encode_as_zeros(spark):
     fit = spark.createDataFrame(
         [(100.0, 1.0, 2.0, 3.0, "LBE", 1, 0, 1), (50.0, None, 1.0, float("nan"), "Non-LBE", 0, 1, 0), (70.0, 2.0, 1.0, 1.0, "LBE", 1, 0, 1)],
