@@ -9,11 +9,13 @@ pages (same offset and body as a page with a smaller page_id) yield nothing.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from sluice.contracts import RAW_COLUMNS
 
@@ -58,16 +60,26 @@ def _parse_body(body: str) -> tuple[str | None, list | None]:
     return problem, None if problem else [{c: field_text(o.get(c)) for c in RAW_COLUMNS} for o in objects]
 
 
-@F.pandas_udf(PARSED_PAGE)
-def parse_page_body(bodies: pd.Series) -> pd.DataFrame:
+def parse_each(texts: pa.Array, parse: Callable, schema: T.StructType) -> pa.Array:
+    """What ``parse`` makes of each text, as an Arrow array of ``schema``.
+
+    Records take many times the memory of their text as Python objects, so only those of
+    one text exist at a time.
+    """
+    kind = to_arrow_type(schema)
+    parsed = (pa.array([dict(zip(schema.names, parse(text.as_py()), strict=True))], kind) for text in texts)
+    return pa.concat_arrays([pa.array([], kind), *parsed])
+
+
+@F.arrow_udf(PARSED_PAGE)
+def parse_page_body(bodies: pa.Array) -> pa.Array:
     """Split page bodies into records (Arrow batches of pages, one json.loads per page).
 
     Spark's own JSON reader re-prints numbers (123.50 becomes 123.5 and large
     values turn scientific), so the literal text of a numeric field can only be
     kept by a parser that hands the number's text through unchanged.
     """
-    parsed = [_parse_body(b) for b in bodies]
-    return pd.DataFrame({"problem": [p for p, _ in parsed], "records": [r for _, r in parsed]})
+    return parse_each(bodies, _parse_body, PARSED_PAGE)
 
 
 def first_fetches(pages: DataFrame) -> DataFrame:

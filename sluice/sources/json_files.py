@@ -7,13 +7,13 @@ the job.  The page number of a row is the number in its file's name.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.contracts import RAW_COLUMNS
-from sluice.sources.api_pages import field_text, parse_objects
+from sluice.sources.api_pages import field_text, parse_each, parse_objects
 
 #: Keys of the nested revision object and the columns they fill.
 REVISION = {"source": "revision_source", "seq": "revision_seq"}
@@ -36,9 +36,9 @@ def _parse(content: bytes) -> tuple[str | None, list | None]:
     return problem, None if problem else [_record(o) for o in objects]
 
 
-@F.pandas_udf(PARSED_FILE)
-def parse_file(contents: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_parse(c) for c in contents], columns=["problem", "records"])
+@F.arrow_udf(PARSED_FILE)
+def parse_file(contents: pa.Array) -> pa.Array:
+    return parse_each(contents, _parse, PARSED_FILE)
 
 
 def parse_json_files(spark: SparkSession, folder: str) -> DataFrame:
