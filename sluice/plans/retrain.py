@@ -7,6 +7,7 @@ only a winner is saved and registered.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -58,8 +59,10 @@ def cross_validated_aucs(rows: DataFrame, candidates: Sequence[tuple], folds: in
         scored = training.with_scores(model.transform(featured[k].filter(F.col("fold") == k)))
         return scored.select(F.lit(candidate).alias("candidate"), "fold", "score", TARGET)
 
+    # Each task gets its own copy of the session's local properties, which running queries change.
+    tasks = [inheritable_thread_target(rows.sparkSession)(partial(score, (k, c))) for k in range(folds) for c in range(len(candidates))]
     with ThreadPool(parallelism) as pool:
-        scored = pool.map(inheritable_thread_target(rows.sparkSession)(score), [(k, c) for k in range(folds) for c in range(len(candidates))])
+        scored = pool.map(lambda task: task(), tasks)
     together = scored[0]
     for more in scored[1:]:
         together = together.union(more)
