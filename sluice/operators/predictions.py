@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sluice.contracts import KEY, TARGET
 from sluice.operators.cumulative import running_sums
+from sluice.session import materialize
 
 
 def valid_predictions(log: DataFrame) -> DataFrame:
@@ -68,7 +69,8 @@ def auc(rows: DataFrame, group: Sequence[str], score: str, label: str = TARGET,
     counts = rows.filter(F.col(score).isNotNull()).groupBy(*group, F.col(score).cast("double").alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
     )
-    ranked = running_sums(counts, group, "_s", ["_neg"])
+    # The running sums read the counts three times; the rows may come from scoring with a model.
+    ranked = running_sums(materialize(counts), group, "_s", ["_neg"])
     wins = F.col("_pos") * (F.col("cum__neg") - F.col("_neg") * F.lit(0.5))
     return ranked.groupBy(*group).agg(
         F.try_divide(F.sum(wins), F.sum("_pos").cast("double") * F.sum("_neg").cast("double")).alias(name)

@@ -1,6 +1,6 @@
 """Slicing jobs: baseline period, baseline set, monitoring windows and batch membership.
 
-``monitoring_sets`` computes the clean table once (checkpointed in the shared
+``monitoring_sets`` computes the clean table once (stored in the shared
 folder) and derives every slice from it; the small period and window tables
 become scalar subqueries and broadcast sides.
 """
@@ -16,7 +16,7 @@ from sluice.contracts import KEY
 from sluice.operators import periods
 from sluice.operators.cleaning import CLEAN_CONTRACTS_CTE
 from sluice.plans.inputs import clean_from_source
-from sluice.session import materialize, run_folder
+from sluice.session import materialize, run_folder, store
 from sluice.sources.tables import append_table, read_table, replace_table
 
 
@@ -30,8 +30,12 @@ class MonitoringSets:
 
 
 def monitoring_sets(clean: DataFrame, max_batches: int = 10, months: int = 6, years_back: int = 3) -> MonitoringSets:
-    """Baseline and batches of a clean table, each derived from one checkpointed copy."""
-    clean = materialize(clean)
+    """Baseline and batches of a clean table, each derived from one stored copy."""
+    return slices(store(clean, "clean-contracts"), max_batches, months, years_back)
+
+
+def slices(clean: DataFrame, max_batches: int = 10, months: int = 6, years_back: int = 3) -> MonitoringSets:
+    """Baseline and batches of a clean table that is stored already."""
     period = materialize(periods.baseline_period(clean, years_back=years_back))
     windows = materialize(periods.batch_windows(clean, period, max_batches, months))
     return MonitoringSets(

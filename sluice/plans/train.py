@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.contracts import KEY
+from sluice.contracts import KEY, TARGET
 from sluice.operators import features, predictions, training
 from sluice.plans.monitoring_sets import MonitoringSets, sets_from_source
 from sluice.session import materialize, run_folder, storage_root
@@ -152,8 +152,15 @@ def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def aucs_of(scored: DataFrame, *scores: str) -> tuple[float | None, ...]:
+    """The AUC of each of these columns, from one pass over the scored rows."""
+    cells = F.array(*[F.struct(F.lit(s).alias("measure"), F.col(s).cast("double").alias("value")) for s in scores])
+    found = {r["measure"]: r["auc"] for r in predictions.auc(scored.select(TARGET, F.inline(cells)), ["measure"], "value").collect()}
+    return tuple(found.get(s) for s in scores)
+
+
 def auc_of(scored: DataFrame, score: str = "score") -> float | None:
-    return predictions.auc(scored.withColumn("_g", F.lit(0)), ["_g"], score).agg(F.first("auc")).first()[0]
+    return aucs_of(scored, score)[0]
 
 
 def log_run(
@@ -187,8 +194,7 @@ def train_and_compare(baseline: DataFrame, registry: str, experiment: str = EXPE
     for name in training.MODEL_NAMES:
         start = now()
         model = fit_pipeline(prepared, name)
-        scored = training.score(model, test).select("score", "prediction01", "is_non_profit")
-        aucs = auc_of(scored), auc_of(scored, "prediction01")
+        aucs = aucs_of(training.score(model, test), "score", "prediction01")
         run_id = log_run(spark, registry, name, model.stages[-1], start, sizes, *aucs, experiment=experiment)
         results.append((name, *sizes, *aucs, save_and_register(spark, registry, name, model, run_id)))
     return spark.createDataFrame(

@@ -34,6 +34,19 @@ def test_models_score_after_the_session_has_observed_a_table(spark):
         assert training.with_scores(model.transform(rows)).filter("score between 0 and 1").count() == 40
 
 
+def test_rows_are_scored_once_for_all_their_aucs(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(k):
+        seen.add(1)
+        return k / 100
+
+    rows = spark.range(100).select(score("id").alias("score"), (F.col("id") >= 50).cast("int").alias("is_non_profit"))
+    assert train.aucs_of(rows.withColumn("prediction01", F.lit(1)), "score", "prediction01") == (1.0, 0.5)
+    assert seen.value == 100
+
+
 def test_unknown_and_null_categories_encode_as_zeros(spark):
     fit = spark.createDataFrame(
         [(100.0, 1.0, 2.0, 3.0, "LBE", 1, 0, 1), (50.0, None, 1.0, float("nan"), "Non-LBE", 0, 1, 0), (70.0, 2.0, 1.0, 1.0, "LBE", 1, 0, 1)],
