@@ -66,7 +66,7 @@ def cross_validated_aucs(rows: DataFrame, candidates: Sequence[tuple], folds: in
     together = scored[0]
     for more in scored[1:]:
         together = together.union(more)
-    aucs = predictions.auc(materialize(together), ["candidate", "fold"], "score")
+    aucs = predictions.auc(together, ["candidate", "fold"], "score")
     means = {r[0]: r[1] for r in aucs.groupBy("candidate").agg(F.avg("auc")).collect()}
     return [means.get(k) for k in range(len(candidates))]
 
