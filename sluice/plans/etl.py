@@ -18,7 +18,7 @@ from sluice.operators.cleaning import clean_contracts
 from sluice.operators.merging import contract_changes, merge_contracts
 from sluice.plans.inputs import clean_from_source, raw_contracts
 from sluice.session import materialize, run_folder, storage_root
-from sluice.sources.api_pages import parse_pages, quarantined, records_of, first_fetches
+from sluice.sources.api_pages import first_fetches, parse_pages, parsing_tasks, quarantined, records_of
 from sluice.sources.json_files import parse_json_files, rows_of, unreadable_files
 from sluice.sources.tables import append_table, create_if_absent, publish_version, read_table, replace_table
 
@@ -189,8 +189,9 @@ def ingest_pages_to(pages: DataFrame, raw_dir: str, quarantine_dir: str) -> Data
     Returns the rows appended by this call.
     """
     spark = pages.sparkSession
-    parsed = materialize(parse_pages(first_fetches(pages)))
-    append_table(quarantined(parse_pages(pages)), quarantine_dir, "api_page_quarantine")
+    tasks = parsing_tasks(pages)
+    parsed = materialize(parse_pages(first_fetches(pages), tasks))
+    append_table(quarantined(parse_pages(pages, tasks)), quarantine_dir, "api_page_quarantine")
     batch = run_folder(spark, "api-batch")
     replace_table(records_of(parsed), batch, "records")
     appended = read_table(spark, batch, "records")

@@ -27,6 +27,8 @@ PARSED_PAGE = T.StructType(
     ]
 )
 QUARANTINE_SCHEMA = "page_id bigint, reason string"
+#: Characters of page bodies that one task parses, on average.
+TASK_CHARACTERS = 16_000_000
 
 
 def field_text(v) -> str | None:
@@ -88,9 +90,18 @@ def first_fetches(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_first", F.min("page_id").over(same_page)).filter(F.col("page_id") == F.col("_first")).drop("_first")
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with a parse outcome: ``reason`` is NULL for readable pages."""
-    parsed = pages.withColumn(
+def parsing_tasks(pages: DataFrame) -> int:
+    """How many tasks it takes to parse the pages with a bounded amount of text in each."""
+    return 1 + (pages.agg(F.sum(F.length("body"))).first()[0] or 0) // TASK_CHARACTERS
+
+
+def parse_pages(pages: DataFrame, tasks: int) -> DataFrame:
+    """Pages with a parse outcome: ``reason`` is NULL for readable pages.
+
+    A Python worker takes thousands of pages at once, however long they are, so the
+    pages are dealt to as many ``tasks`` as keep the text of one task small.
+    """
+    parsed = pages.repartition(tasks, "page_id").withColumn(
         "_parsed", F.when(F.col("http_status") == 200, parse_page_body(F.col("body")))
     )
     reason = F.when(F.col("http_status") != 200, F.lit("http_status")).otherwise(F.col("_parsed.problem"))
@@ -113,4 +124,5 @@ def ingest_api_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Every unreadable page is quarantined, repeats included; refetches only yield no records.
     """
-    return records_of(parse_pages(first_fetches(pages))), quarantined(parse_pages(pages))
+    tasks = parsing_tasks(pages)
+    return records_of(parse_pages(first_fetches(pages), tasks)), quarantined(parse_pages(pages, tasks))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.session import source_folder
-from sluice.sources.api_pages import first_fetches, parse_pages, quarantined, records_of
+from sluice.sources.api_pages import first_fetches, parse_pages, parsing_tasks, quarantined, records_of
 from sluice.sources.tables import partitioned_table_exists, read_table
 from sluice.streaming.common import landing_stream, run_to_end, table_files, write_batch_partition
 
@@ -34,9 +34,10 @@ def ingest_batch(pages: DataFrame, batch_id: int, out_root: str) -> None:
         seen = smallest_pages(read_table(spark, out_root, SEEN).filter(F.col("batch_id") < batch_id))
         keyed = keyed.join(seen, ["request_offset", "body_hash"], "left").filter("smallest is null or page_id < smallest").drop("smallest")
     keyed = keyed.persist()
-    parsed = parse_pages(keyed.drop("body_hash")).persist()
+    tasks = parsing_tasks(pages)
+    parsed = parse_pages(keyed.drop("body_hash"), tasks).persist()
     write_batch_partition(records_of(parsed), f"{out_root}/{RECORDS}.parquet", batch_id)
-    write_batch_partition(quarantined(parse_pages(pages)), f"{out_root}/{QUARANTINE}.parquet", batch_id)
+    write_batch_partition(quarantined(parse_pages(pages, tasks)), f"{out_root}/{QUARANTINE}.parquet", batch_id)
     write_batch_partition(keyed.select("request_offset", "body_hash", "page_id"), f"{out_root}/{SEEN}.parquet", batch_id)
     parsed.unpersist()
     keyed.unpersist()
