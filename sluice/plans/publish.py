@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.contracts import CLEAN_COLUMNS, KEY
 from sluice.plans.inputs import raw_contracts
-from sluice.plans.monitoring_sets import monitoring_sets
+from sluice.plans.monitoring_sets import slices
 from sluice.operators.cleaning import clean_contracts
 from sluice.session import source_folder
 from sluice.sources.catalog import drop_named, save_named, saved_tables
@@ -27,7 +27,7 @@ def publish_tables(raw: DataFrame, root: str) -> DataFrame:
     rows = [("supplier_raw_table", save_named(raw, root, "supplier_raw_table"))]
     rows.append(("supplier_transformed_table", save_named(clean_contracts(raw), root, "supplier_transformed_table", KEY)))
     # The slices are cut from the stored clean table.
-    sets = monitoring_sets(spark.table("supplier_transformed_table"))
+    sets = slices(spark.table("supplier_transformed_table"))
     rows.append(("reference_table", save_named(sets.baseline.select(*CLEAN_COLUMNS), root, "reference_table", KEY)))
     windows = [r["batch_id"] for r in sets.windows.select("batch_id").orderBy("batch_id").collect()]
     for window in windows:

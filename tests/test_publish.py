@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from sluice.contracts import CLEAN_COLUMNS
-from sluice.plans import inputs, publish
+from sluice.plans import inputs, monitoring_sets, publish
 from sluice.plans.monitoring_sets import sets_from_source
 from sluice.sources import catalog
 
@@ -29,6 +29,16 @@ def test_tables_are_named_replaced_and_reopened(spark, odd, tmp_path):
     assert spark.table("supplier_transformed_table").exceptAll(sets.clean.select(*CLEAN_COLUMNS)).count() == 0
 
 
+def test_windows_are_cut_from_the_named_table_without_another_copy(spark, odd, tmp_path, monkeypatch):
+    def copy(*_):
+        raise AssertionError("the clean contracts are stored twice")
+
+    for name in ("materialize", "store"):
+        kept = getattr(monitoring_sets, name)
+        monkeypatch.setattr(monitoring_sets, name, lambda df, *to, kept=kept: copy() if df.columns == list(CLEAN_COLUMNS) else kept(df, *to))
+    assert publish.publish_tables(inputs.raw_contracts(spark, odd), str(tmp_path)).count() > 4
+
+
 def test_joins_on_the_key_do_not_shuffle_the_table(spark, tmp_path):
     rows = spark.range(1000).select(F.col("id").cast("string").alias("k"), "id")
     catalog.save_named(rows, str(tmp_path), "bucketed_rows", "k")
