@@ -27,8 +27,9 @@ PARSED_PAGE = T.StructType(
     ]
 )
 QUARANTINE_SCHEMA = "page_id bigint, reason string"
-#: Characters of page bodies that one task parses, on average.
-TASK_CHARACTERS = 16_000_000
+#: Characters of page bodies that one task parses, on average.  A Python worker serves many tasks
+#: and keeps some memory of each when they are larger, so that it grows with the pages.
+TASK_CHARACTERS = 4_000_000
 
 
 def field_text(v) -> str | None:

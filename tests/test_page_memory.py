@@ -37,3 +37,8 @@ def test_long_pages_are_parsed_in_tasks_of_bounded_text(spark, monkeypatch):
     per_task = records.groupBy(F.spark_partition_id()).agg(F.sum(F.length("contract_title")).alias("characters"))
     assert per_task.agg(F.max("characters")).first()[0] < 60_000
     assert records.select("contract_no").distinct().count() == 200 and unreadable.count() == 0
+
+
+def test_a_task_parses_few_megabytes_of_text(spark):
+    pages = spark.range(40).select(F.repeat(F.lit("x"), 1_000_000).alias("body"))
+    assert 40_000_000 / api_pages.parsing_tasks(pages) < 5_000_000
